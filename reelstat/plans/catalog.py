@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.operators import cleaning, profiling, tags
+from reelstat.operators.components import connected_components
+from reelstat.operators.sampling import stratified_sample
 from reelstat.operators.periods import above_period_mean, bucket, period_trend, top_per_period
 from reelstat.operators.ranking import top_n
 from reelstat.plans.presets import (
@@ -220,3 +222,48 @@ def title_year_collisions(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("movie_count"), F.array_sort(F.collect_list("movie_id")).alias("movie_ids")
     )
     return grouped.filter(F.col("movie_count") >= 2)
+
+
+def title_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids likely describing the same film: linked by the same year and the same trimmed
+    title or the same non-blank trimmed original title, transitively."""
+    movies = analytic_catalog(spark, folder).select(
+        "movie_id", "year", F.trim("title").alias("t"), F.trim("original_title").alias("o")
+    )
+    by_title = movies.select("movie_id", F.struct(F.lit("title").alias("kind"), "year", F.col("t").alias("text")).alias("grp"))
+    by_original = movies.filter(F.col("o").isNotNull() & (F.col("o") != "")).select(
+        "movie_id", F.struct(F.lit("original").alias("kind"), "year", F.col("o").alias("text")).alias("grp")
+    )
+    clusters = connected_components(by_title.unionByName(by_original), node="movie_id", group="grp")
+    return clusters.select(
+        "movie_id", F.col("component").alias("cluster_id"), F.col("component_size").alias("cluster_size")
+    )
+
+
+def catalog_stratified_sample(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """A reproducible Bernoulli sample of the analytic catalog, drawn within each decade."""
+    catalog = analytic_catalog(spark, folder)
+    return stratified_sample(catalog, bucket("year"), "movie_id", fraction, seed)
+
+
+def rating_prediction(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Learn scores of rated movies (score > 0) from genres, countries, decade and
+    popularity; train on ids with ``movie_id % 5 != 0`` and predict the others.
+
+    Saves the model and the test and baseline errors under ``out_dir``.
+    """
+    import os
+
+    from reelstat.operators.model import feature_frame, fit_and_predict
+    from reelstat.session import fresh_folder
+
+    out_dir = out_dir or fresh_folder(spark, "rating_prediction")
+    rated = feature_frame(analytic_catalog(spark, folder).filter(F.col("rating_score") > 0))
+    held_out = (F.col("movie_id") % 5) == 0
+    predictions, evaluation = fit_and_predict(rated.filter(~held_out), rated.filter(held_out), os.path.join(out_dir, "model"))
+    spark.createDataFrame(
+        [(evaluation.test_rmse, evaluation.baseline_rmse, evaluation.test_rows)],
+        "test_rmse double, baseline_rmse double, test_rows bigint",
+    ).write.mode("overwrite").json(os.path.join(out_dir, "evaluation"))
+    predictions.write.mode("overwrite").parquet(os.path.join(out_dir, "predictions"))
+    return spark.read.parquet(os.path.join(out_dir, "predictions"))
