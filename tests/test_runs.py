@@ -15,7 +15,7 @@ def test_extract_results_last_line_wins(spark):
     # Made-up driver log lines: a BOM, a trailing carriage return, two result lines,
     # a cut-off record, a job without any result line and a repeated line.
     lines = [
-        (1, 1, "﻿INFO start"),
+        (1, 1, "\ufeffINFO start"),
         (1, 2, 'A3_RESULT_JSON={"engine": "pyspark", "executors": 1, "runs_seconds": [3.0, 1.0], "average_seconds": 2.0, "result_rows": 44}'),
         (1, 3, 'INFO A3_RESULT_JSON={"engine": "pandas", "executors": 0, "runs_seconds": [1.5], "average_seconds": 1.5, "result_rows": 10}\r'),
         (1, 3, 'INFO A3_RESULT_JSON={"engine": "pandas", "executors": 0, "runs_seconds": [1.5], "average_seconds": 1.5, "result_rows": 10}\r'),
