@@ -176,3 +176,10 @@ def inflight_peak(log: DataFrame, bucket_seconds: int = 1) -> DataFrame:
         F.col("_b.inflight").alias("peak_inflight"),
         F.timestamp_micros(-F.col("_b._neg")).alias("peak_at"),
     )
+
+
+def error_breakdown(log: DataFrame) -> DataFrame:
+    """Per run and error text (null: no error): requests and their share of the run."""
+    reqs = unique_requests(log, [RUN, "error"])
+    counts = reqs.groupBy(RUN, "error").agg(F.count(F.lit(1)).alias("requests"))
+    return counts.withColumn("share", F.col("requests") / F.sum("requests").over(Window.partitionBy(RUN)))

@@ -267,3 +267,18 @@ def rating_prediction(spark: SparkSession, folder: str, out_dir: str | None = No
     ).write.mode("overwrite").json(os.path.join(out_dir, "evaluation"))
     predictions.write.mode("overwrite").parquet(os.path.join(out_dir, "predictions"))
     return spark.read.parquet(os.path.join(out_dir, "predictions"))
+
+
+def director_top3(spark: SparkSession, folder: str) -> DataFrame:
+    """The three best-scored movies with at least 1000 votes per director name."""
+    cat = analytic_catalog(spark, folder).filter(F.col("rating_count") >= MIN_VOTES)
+    order = [F.col("rating_score").desc(), F.col("rating_count").desc(), F.col("movie_id").asc()]
+    keep = ["movie_id", "title", "rating_score", "rating_count"]
+    ranked = tags.top_k_per_tag(cat, "directors", "director", 3, order, keep, "rank_in_director")
+    return ranked.select("director", "rank_in_director", *keep)
+
+
+def country_decade_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per production country and release decade: distinct movies and exact mean score."""
+    cat = analytic_catalog(spark, folder).withColumn("decade", bucket("year"))
+    return tags.tag_stats(cat, "countries", "country", votes_col=None, group_by=["decade"])

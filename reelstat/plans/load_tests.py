@@ -65,3 +65,8 @@ def request_distinct_clients_approx(spark: SparkSession, folder: str) -> DataFra
 
 def request_pods_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     return Q.pods_per_minute(_log(spark, folder))
+
+
+def request_error_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and error text: how requests failed (timeouts, refused connections, ...)."""
+    return Q.error_breakdown(_log(spark, folder))
