@@ -1,9 +1,10 @@
 """Benchmark run records: JSON documents and ``A3_RESULT_JSON={...}`` log lines.
 
 A run record is ``{engine, executors, runs_seconds, average_seconds, result_rows}``. Records
-are parsed with ``from_json`` against a fixed schema; ``json_object_keys`` tells a valid
-JSON object apart from cut-off or non-object text, since ``from_json`` alone returns a row
-of nulls for both.
+are parsed with ``from_json`` against a fixed schema. Whether the text is a JSON object at
+all is decided by a strict parse into ``map<string,string>``: Spark's JSON reader accepts
+single-quoted strings and NaN by default, which JSON does not, so both are switched off.
+A typed field that does not fit its type is null while the record still counts as parsed.
 """
 
 from __future__ import annotations
@@ -47,13 +48,18 @@ def last_marker_tail(content: str | Column) -> Column:
     return F.when(cut != "", cut)
 
 
+# JSON as specified: no single-quoted strings, no NaN or Infinity literals.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json_object(text: str | Column) -> Column:
-    return F.coalesce(_col(text).isNotNull() & F.json_object_keys(_col(text)).isNotNull(), F.lit(False))
+    as_map = F.from_json(_col(text), "map<string,string>", STRICT_JSON)
+    return F.coalesce(as_map.isNotNull(), F.lit(False))
 
 
 def parse_record(text: str | Column) -> Column:
     """Struct of the record's fields when ``text`` is a JSON object, else null."""
-    return F.when(is_json_object(text), F.from_json(_col(text), RUN_RECORD_SCHEMA))
+    return F.when(is_json_object(text), F.from_json(_col(text), RUN_RECORD_SCHEMA, STRICT_JSON))
 
 
 def record_columns(record: str) -> list[Column]:

@@ -22,6 +22,7 @@ def test_extract_results_last_line_wins(spark):
         (2, 1, 'A3_RESULT_JSON={"engine": "pyspark", "executors": 2, "runs_seco'),
         (2, 2, "INFO stopped"),
         (5, 1, 'A3_RESULT_JSON={"engine": "pyspark", "exec}'),
+        (6, 1, "A3_RESULT_JSON={'engine': 'pyspark', 'executors': 1}"),
         (3, 1, "INFO nothing here"),
         (4, 5, 'A3_RESULT_JSON={"engine": "pyspark"} tail'),
         (4, 2, 'A3_RESULT_JSON={"engine": "x", "executors": 2.5}'),
@@ -32,6 +33,7 @@ def test_extract_results_last_line_wins(spark):
     assert got[2].found is False and got[2].parsed is False and got[2].engine is None
     assert got[5].found is True and got[5].parsed is False and got[5].engine is None
     assert got[3].found is False and got[3].parsed is False
+    assert got[6].found is True and got[6].parsed is False
     assert got[4].found and got[4].parsed and got[4].engine == "pyspark" and got[4].executors is None
 
 
@@ -102,3 +104,56 @@ def test_benchmark_summary_writes_and_skips(spark, sf, tmp_path):
     out = benchmarks.benchmark_summary(spark, sf, str(tmp_path))
     assert out.count() == spark.read.parquet(f"{sf}/result_files.parquet").select(F.split("path", "/").getItem(1)).distinct().count() or out.count() > 0
     assert (tmp_path / "skipped").exists()
+
+
+def _python_record(text):
+    import json
+
+    try:
+        rec = json.loads(text)
+    except ValueError:
+        return None
+    return rec if isinstance(rec, dict) else None
+
+
+def test_run_records_union_brute_force(spark, sf):
+    import re
+
+    got = {r.file_id: r for r in benchmarks.run_records_union(spark, sf).collect()}
+    want = {}
+    for f in spark.read.parquet(f"{sf}/result_files.parquet").collect():
+        body = f.content[1:] if f.content.startswith("\ufeff") else f.content
+        if f.path.lower().endswith(".json"):
+            rec, source = _python_record(body), "json"
+        else:
+            found = re.findall(r"A3_RESULT_JSON=(\{[^\n]*\})", body)
+            rec, source = (_python_record(found[-1]) if found else None), "log"
+        if rec is not None:
+            want[f.file_id] = (f.job_id, source, rec.get("engine"), rec.get("runs_seconds"), rec.get("result_rows"))
+    assert {k: (r.job_id, r.source, r.engine, r.runs_seconds, r.result_rows) for k, r in got.items()} == want
+
+
+def test_benchmark_summary_brute_force(spark, sf, tmp_path):
+    import re
+    from collections import defaultdict
+
+    groups = defaultdict(lambda: defaultdict(list))
+    for f in spark.read.parquet(f"{sf}/result_files.parquet").collect():
+        body = f.content[1:] if f.content.startswith("\ufeff") else f.content
+        if f.path.lower().endswith(".json"):
+            rec = _python_record(body)
+        else:
+            tails = re.findall(r"A3_RESULT_JSON=((?:(?!A3_RESULT_JSON=)[^\n])*)", body)
+            cut = re.match(r"^([^\n]*\})", tails[-1]) if tails else None
+            rec = _python_record(cut.group(1)) if cut else None
+        if rec is None or rec.get("average_seconds") is None:
+            continue
+        workload = f.path.split("/")[1]
+        key = "pandas" if rec.get("engine") == "pandas" else (rec.get("engine"), rec.get("executors"))
+        groups[workload][key].append(rec["average_seconds"])
+    got = {r.workload: r for r in benchmarks.benchmark_summary(spark, sf, str(tmp_path)).collect()}
+    for workload, g in groups.items():
+        mean = lambda k: (sum(g[k]) / len(g[k])) if g.get(k) else None
+        assert got[workload].pandas_seconds == pytest.approx(mean("pandas")) if mean("pandas") else got[workload].pandas_seconds is None
+        assert got[workload].spark1_seconds == pytest.approx(mean(("pyspark", 1))) if mean(("pyspark", 1)) else got[workload].spark1_seconds is None
+        assert got[workload].spark2_seconds == pytest.approx(mean(("pyspark", 2))) if mean(("pyspark", 2)) else got[workload].spark2_seconds is None
