@@ -131,16 +131,30 @@ def upsert(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return merged.select("movie_id", *[F.col(f"_w.{c}").alias(c) for c in ("loaded_at", "src_row", *rest)])
 
 
+def stage_daily_batches(raw: DataFrame, batches_dir: str) -> None:
+    """Validate and type the raw rows once and store them partitioned by UTC load day, so
+    each batch is later read alone through partition pruning."""
+    loads = valid_loads(raw).withColumn("load_day", utc_date("loaded_at"))
+    loads.write.mode("overwrite").partitionBy("load_day").parquet(batches_dir)
+
+
 def upsert_batches(spark: SparkSession, raw: DataFrame, table_dir: str) -> DataFrame:
     """Apply the raw rows as daily (UTC) batches in date order; each batch writes a new
-    table version ``v=<n>`` and the newest version is the table."""
-    loads = valid_loads(raw).withColumn("_day", utc_date("loaded_at"))
-    days = [r[0] for r in loads.select("_day").distinct().orderBy("_day").collect()]
+    table version ``v=<n>`` and the newest version is the table.
+
+    The days are the partition folders of the staged batches (one name per day, never the
+    rows themselves), so the driver only lists folders.
+    """
+    batches_dir = os.path.join(table_dir, "_batches")
+    stage_daily_batches(raw, batches_dir)
+    days = sorted(name.split("=", 1)[1] for name in list_subfolders(spark, batches_dir) if name.startswith("load_day="))
+    staged = spark.read.parquet(batches_dir)
     versions = [int(v.split("=", 1)[1]) for v in list_subfolders(spark, table_dir) if v.startswith("v=")]
     current_version = max(versions, default=0)
     for day in days:
         current = spark.read.parquet(os.path.join(table_dir, f"v={current_version}")) if current_version else None
-        merged = upsert(current, loads.filter(F.col("_day") == F.lit(day)).drop("_day"))
+        batch = staged.filter(F.col("load_day") == F.lit(day).cast("date")).drop("load_day")
+        merged = upsert(current, batch)
         current_version += 1
         _write(merged, os.path.join(table_dir, f"v={current_version}"))
     return spark.read.parquet(os.path.join(table_dir, f"v={current_version}"))

@@ -31,3 +31,8 @@ def over(views: dict[str, str], body: str) -> str:
 def over_catalog(name: str) -> str:
     """A statement over the analytically cleaned catalog, exposed as ``catalog``."""
     return over({"catalog": "analytic_catalog"}, load_sql(name))
+
+
+def over_parts(name: str) -> str:
+    """A statement over the analytic catalog's genre parts, exposed as ``parts``."""
+    return over({"catalog": "analytic_catalog", "parts": "tag_parts"}, load_sql(name))

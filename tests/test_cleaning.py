@@ -135,3 +135,27 @@ def test_keep_first_is_partitioning_independent(spark):
 
 def test_descriptive_spec_columns():
     assert tuple(DESCRIPTIVE.output) == CATALOG_COLUMNS
+
+
+def test_duplicate_ids_brute_force(spark, sf):
+    raw = spark.read.parquet(f"{sf}/movies_raw.parquet").toPandas()
+    raw = raw[raw["movie_id"].notna()]
+    others = [c for c in CATALOG_COLUMNS if c != "movie_id"]
+    want = {}
+    for mid, g in raw.groupby("movie_id"):
+        if len(g) < 2:
+            continue
+        distinct = {tuple(None if v is None or (isinstance(v, float) and v != v) else v for v in row) for row in g[others].itertuples(index=False)}
+        want[int(mid)] = (len(g), int(g["src_row"].min()), int(g["src_row"].max()), len(distinct) > 1)
+    got = {r.movie_id: (r.copies, r.first_src_row, r.last_src_row, r.conflicting) for r in catalog.catalog_duplicate_ids(spark, sf).collect()}
+    assert got == want
+
+
+def test_title_year_collisions_brute_force(spark, sf):
+    cat = catalog.analytic_catalog(spark, sf).select("movie_id", "title", "year").collect()
+    groups = {}
+    for r in cat:
+        groups.setdefault((r.title.strip(" "), r.year), []).append(r.movie_id)
+    want = {k: (len(v), sorted(v)) for k, v in groups.items() if len(v) >= 2}
+    got = {(r.title_key, r.year): (r.movie_count, r.movie_ids) for r in catalog.title_year_collisions(spark, sf).collect()}
+    assert got == want

@@ -53,7 +53,9 @@ def test_inflight_peak_brute_force(spark, sf, requests_pdf):
             if level > best:
                 best, best_at = level, t
         assert got[run].peak_inflight == best
-        assert pd.Timestamp(got[run].peak_at) == pd.Timestamp(best_at).tz_localize(None) if pd.Timestamp(best_at).tzinfo else pd.Timestamp(got[run].peak_at) == pd.Timestamp(best_at)
+        want_at = pd.Timestamp(best_at)
+        want_at = want_at.tz_convert("UTC").tz_localize(None) if want_at.tzinfo else want_at
+        assert pd.Timestamp(got[run].peak_at) == want_at
 
 
 def test_status_classes_and_shares(spark):
@@ -175,3 +177,18 @@ def test_key_history(spark):
     got = {r.key: r for r in K.key_history(K.with_defaults(kv_rows(spark))).collect()}
     assert got["a"].writes == 2 and got["a"].distinct_values == 2 and got["a"].last_value == ""
     assert got["testkey"].writes == 2 and got["testkey"].last_value == "新"
+
+
+def test_minute_windows_brute_force(spark, sf, tmp_path):
+    from reelstat.plans import streams
+
+    got = {(r.run_id, r.window_start): (r.completed, r.ok, r.dropped) for r in streams.request_stream_minute_windows(spark, sf, str(tmp_path)).collect()}
+    pdf = spark.read.parquet(f"{sf}/http_requests.parquet").toPandas().sort_values("ingested_at").drop_duplicates("request_id")
+    pdf["window_start"] = pdf["finished_at"].dt.floor("min")
+    pdf["late"] = pdf["ingested_at"] > pdf["window_start"] + pd.Timedelta(minutes=11)
+    pdf["ok"] = pdf["status"].between(200, 299).fillna(False)
+    want = {}
+    for (run, start), g in pdf.groupby(["run_id", "window_start"]):
+        counted = g[~g["late"]]
+        want[(run, pd.Timestamp(start).to_pydatetime().replace(tzinfo=None))] = (len(counted), int(counted["ok"].sum()), int(g["late"].sum()))
+    assert {(k[0], k[1].replace(tzinfo=None)): v for k, v in got.items()} == want
