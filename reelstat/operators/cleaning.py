@@ -132,3 +132,52 @@ def quarantine(df: DataFrame, spec: CleaningSpec) -> DataFrame:
         .select(spec.order_by, spec.key, F.lit(spec.duplicate_reason).alias(REASON))
     )
     return invalid.unionByName(duplicates).withColumnRenamed(REASON, "reason")
+
+
+# ---------------------------------------------------------------- single steps
+# The steps of a recipe, usable on their own with ``df.transform``.
+
+
+def require(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop rows where any of ``columns`` is null (or NaN); blank text counts as present."""
+    return df.dropna(subset=list(columns))
+
+
+def fill(df: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
+    """Replace nulls of text columns with placeholders; blanks stay."""
+    return df.withColumns({name: F.coalesce(F.col(name), F.lit(text)) for name, text in defaults.items()})
+
+
+def coerce(
+    df: DataFrame,
+    whole_numbers: Mapping[str, str] | None = None,
+    reals: Sequence[str] = (),
+    zero_if_null: Sequence[str] = (),
+) -> DataFrame:
+    """Parse text columns into numbers leniently (bad text becomes null), then default the
+    ``zero_if_null`` columns to 0."""
+    spec = CleaningSpec(required=(), whole_numbers=whole_numbers or {}, reals=reals, zero_if_null=zero_if_null)
+    return typed(df, spec)
+
+
+def within(df: DataFrame, ranges: Mapping[str, tuple[float, float]]) -> DataFrame:
+    """Keep rows whose values lie in the inclusive ranges; null fails."""
+    cond = F.lit(True)
+    for name, (low, high) in ranges.items():
+        cond = cond & F.coalesce(F.col(name).between(low, high), F.lit(False))
+    return df.filter(cond)
+
+
+def min_support(df: DataFrame, column: str, n: int) -> DataFrame:
+    """Keep rows with ``column >= n`` (for example a minimum vote count)."""
+    return df.filter(F.col(column) >= n)
+
+
+def dedupe(df: DataFrame, keys: Sequence[str], order_by: str | None = None) -> DataFrame:
+    """One row per key: the first by ``order_by`` when given, else any one."""
+    if order_by is None:
+        return df.dropDuplicates(list(keys))
+    if len(keys) == 1:
+        return keep_first(df, keys[0], order_by).select(*df.columns)
+    packed = df.withColumn("_key", F.struct(*keys))
+    return keep_first(packed, "_key", order_by).select(*df.columns)
