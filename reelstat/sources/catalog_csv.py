@@ -15,15 +15,22 @@ Files are independent, so Spark spreads them over tasks; a file is the unit of w
 
 from __future__ import annotations
 
+import sys
+
 import re
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.plans.presets import CATALOG_COLUMNS
 
+# Functions of this module run inside Python workers; ship them by value so executors need
+# no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _UNQUOTED = r"(?:[^,\r\n]|\r(?!\n))*"
 _FIELD = re.compile(r'"((?:[^"]|"")*)(?:"|\Z)(' + _UNQUOTED + r")|(" + _UNQUOTED + r")", re.S)
 

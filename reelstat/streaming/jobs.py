@@ -8,11 +8,15 @@ output. The final result over the whole input equals the batch job's result.
 
 from __future__ import annotations
 
+import sys
+
 import os
 from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from reelstat.functions.timefn import MICROS_PER_MINUTE, micros, seconds_between, utc_minute
 from reelstat.operators import cleaning, keyed
@@ -20,7 +24,11 @@ from reelstat.operators.requests import is_ok
 from reelstat.operators.runs import finish_records
 from reelstat.plans.presets import ANALYTIC, CATALOG_COLUMNS
 from reelstat.sources import run_records as rr
-from reelstat.streaming.common import batch_folder, latest_batch, parquet_stream, read_batches, run_available, write_batch
+from reelstat.streaming.common import latest_batch, parquet_stream, read_batches, run_available, write_batch
+
+# Functions of this module run inside Python workers; ship them by value so executors need
+# no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -39,35 +47,47 @@ def _start(stream: DataFrame, fn: BatchFn, checkpoint: str, mode: str = "append"
 # ---------------------------------------------------------------- catalog rows
 
 
+def _first_unseen(key, batches, state):
+    """Emit the earliest-arriving row of a movie the first time the movie is seen."""
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    best = None
+    for pdf in batches:
+        candidate = pdf.loc[[pdf["src_row"].idxmin()]]
+        if best is None or candidate["src_row"].iloc[0] < best["src_row"].iloc[0]:
+            best = candidate
+    state.update((True,))
+    yield best[list(CATALOG_COLUMNS)]
+
+
 def stream_clean_catalog(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Clean raw catalog rows as they arrive, emitting each movie once.
 
-    Files are expected in arrival (``src_row``) order. Per micro-batch: rows are validated
-    and typed with the analytic rules, the earliest valid row per id inside the batch is
-    kept, and ids already emitted by earlier batches are dropped with an anti-join against
-    the emitted-ids table. New rows and their ids are written under the batch id. A replay
-    of batch ``b`` reads only the ids of batches before ``b``, so it rewrites the same rows.
+    Rows are validated and typed with the analytic rules (JVM expressions), then grouped by
+    movie_id in a stateful operator: a movie not seen before emits its earliest valid row of
+    the micro-batch and is marked as emitted in the checkpointed state store, so each batch
+    only touches its own movies, and a restart neither repeats nor loses one. Files are
+    expected in arrival (``src_row``) order. Output goes to an exactly-once Parquet sink.
     """
     rows_dir = os.path.join(out_dir, "rows")
-    ids_dir = os.path.join(out_dir, "emitted_ids")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        valid = cleaning.classify(batch, ANALYTIC).filter(F.col(cleaning.REASON).isNull()).drop(cleaning.REASON)
-        first = cleaning.keep_first(valid, "movie_id", "src_row")
-        seen = read_batches(spark, ids_dir, before=batch_id)
-        fresh = first if seen is None else first.join(seen, "movie_id", "left_anti")
-        write_batch(fresh.select(*CATALOG_COLUMNS), rows_dir, batch_id)
-        written = spark.read.parquet(batch_folder(rows_dir, batch_id))
-        write_batch(written.select("movie_id"), ids_dir, batch_id)
-
-    _start(parquet_stream(spark, source, max_files_per_trigger), process, os.path.join(out_dir, "_checkpoint"))
-    out = read_batches(spark, rows_dir)
-    return out.select(*CATALOG_COLUMNS) if out is not None else spark.createDataFrame([], _catalog_schema(spark, source))
-
-
-def _catalog_schema(spark: SparkSession, source: str):
-    raw = spark.read.parquet(source).limit(0)
-    return cleaning.clean(raw, ANALYTIC).schema
+    stream = parquet_stream(spark, source, max_files_per_trigger)
+    valid = cleaning.classify(stream, ANALYTIC).filter(F.col(cleaning.REASON).isNull()).drop(cleaning.REASON)
+    schema = cleaning.clean(spark.read.parquet(source).limit(0), ANALYTIC).schema
+    emitted = valid.select("src_row", *CATALOG_COLUMNS).groupBy("movie_id").applyInPandasWithState(
+        _first_unseen, schema, "emitted boolean", "append", GroupStateTimeout.NoTimeout
+    )
+    query = (
+        emitted.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", rows_dir)
+        .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_available(query)
+    return spark.read.schema(schema).parquet(rows_dir)
 
 
 # ---------------------------------------------------------------- driver logs
@@ -170,17 +190,22 @@ def stream_minute_windows(
 def stream_kv_snapshot(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Maintain the store snapshot from the write log as it arrives.
 
-    Each micro-batch is merged into the newest snapshot version by key, the larger seq
-    winning, and written as a new version. Late and repeated writes cannot undo newer ones,
-    and replaying a batch merges the same rows again, which changes nothing.
+    A streaming aggregate keeps, per key, the write with the largest seq in the checkpointed
+    state store, so late and repeated writes cannot undo newer ones. In update mode each
+    micro-batch emits only the keys it touched; they are merged into the snapshot table as a
+    per-batch folder (merge on read: the snapshot is the largest seq per key over all
+    folders), so a batch costs the size of the batch, not of the store. When the stream has
+    drained, the folders are compacted into one snapshot version.
     """
-    snap_dir = os.path.join(out_dir, "snapshot")
+    updates_dir = os.path.join(out_dir, "updates")
+    writes = keyed.with_defaults(parquet_stream(spark, source, max_files_per_trigger)).select("key", "value", "seq")
+    best = writes.groupBy("key").agg(F.max(F.struct("seq", "value")).alias("_w"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        writes = keyed.with_defaults(batch).select("key", "value", "seq")
-        previous = latest_batch(spark, snap_dir, before=batch_id)
-        merged = keyed.latest_by_key(writes) if previous is None else keyed.merge_snapshots(previous, writes)
-        write_batch(merged, snap_dir, batch_id)
+        write_batch(batch.select("key", F.col("_w.value").alias("value"), F.col("_w.seq").alias("seq")), updates_dir, batch_id)
 
-    _start(parquet_stream(spark, source, max_files_per_trigger), process, os.path.join(out_dir, "_checkpoint"))
-    return latest_batch(spark, snap_dir)
+    _start(best, process, os.path.join(out_dir, "_checkpoint"), mode="update")
+    merged = keyed.latest_by_key(read_batches(spark, updates_dir))
+    snapshot_dir = os.path.join(out_dir, "snapshot")
+    merged.write.mode("overwrite").parquet(snapshot_dir)
+    return spark.read.parquet(snapshot_dir)
