@@ -33,8 +33,10 @@ def stage(df, landing: str, parts: int, order: str) -> list[str]:
 
 
 def arrive(spark, folders, landing_files: str, upto: int):
-    """Move nothing: copy the first ``upto`` staged files into the watched folder."""
+    """Copy the first ``upto`` staged files into the watched folder, stamping them one
+    second apart so the file source sees them in arrival order."""
     os.makedirs(landing_files, exist_ok=True)
+    base = 1_700_000_000
     for i, folder in enumerate(folders[:upto]):
         for name in os.listdir(folder):
             if name.endswith(".parquet"):
@@ -42,6 +44,7 @@ def arrive(spark, folders, landing_files: str, upto: int):
                 if not os.path.exists(target):
                     with open(os.path.join(folder, name), "rb") as src, open(target, "wb") as dst:
                         dst.write(src.read())
+                    os.utime(target, (base + i, base + i))
 
 
 @pytest.fixture
