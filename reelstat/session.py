@@ -44,11 +44,11 @@ def _base_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
-    """A new, unused folder path under the shared checkpoint root, for one run's outputs."""
-    path = os.path.join(_base_folder(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, unused folder path under the shared checkpoint root, for one run's outputs.
+
+    Nothing is created here: Spark's writers create the folder on the shared file system.
+    """
+    return os.path.join(_base_folder(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
