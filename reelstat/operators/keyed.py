@@ -97,7 +97,7 @@ def heavy_keys(writes: DataFrame, report_share: float = 0.0075) -> DataFrame:
     return counts.filter(F.col("approx_writes") >= total * F.lit(report_share))
 
 
-def lookup_as_of(reads: DataFrame, writes: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def lookup_as_of(reads: DataFrame, writes: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Each read with the write of largest seq to its key at or before the read's time.
 
     An as-of join without sorting a whole key in one task. Time is cut into buckets:
@@ -116,14 +116,13 @@ def lookup_as_of(reads: DataFrame, writes: DataFrame, bucket_seconds: int = 3600
     w = w.withColumn("_b", floor_micros("t", width))
     r = reads.select("request_id", "key", F.col("read_at").alias("t")).withColumn("_b", floor_micros("t", width))
     best = F.struct(F.col("seq"), F.col("value"))
-    buckets = w.select("key", "_b", best.alias("_w")).unionByName(
-        r.select("key", "_b", F.lit(None).cast(w.select(best.alias("_w")).schema[0].dataType).alias("_w"))
-    )
+    no_write = F.lit(None).cast(w.select(best.alias("_w")).schema[0].dataType)
+    buckets = w.select("key", "_b", best.alias("_w")).unionByName(r.select("key", "_b", no_write.alias("_w")))
     per_bucket = buckets.groupBy("key", "_b").agg(F.max("_w").alias("_w"))
     earlier = Window.partitionBy("key").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select("key", "_b", F.max("_w").over(earlier).alias("_carried"))
     events = w.select("key", "_b", "t", F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("request_id"), best.alias("_w")).unionByName(
-        r.select("key", "_b", "t", F.lit(1).alias("_kind"), "request_id", F.lit(None).cast(w.select(best.alias("_w")).schema[0].dataType).alias("_w"))
+        r.select("key", "_b", "t", F.lit(1).alias("_kind"), "request_id", no_write.alias("_w"))
     )
     so_far = Window.partitionBy("key", "_b").orderBy("t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     local = events.withColumn("_local", F.max("_w").over(so_far)).filter(F.col("_kind") == 1)

@@ -78,3 +78,8 @@ def shared_view(df: DataFrame, name: str) -> DataFrame:
     cached = df.persist()
     cached.createOrReplaceTempView(name)
     return cached
+
+
+def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """One row per line of text files, as ``value``; line breaks are not part of the text."""
+    return spark.read.text(path)
