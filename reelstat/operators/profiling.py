@@ -20,9 +20,13 @@ def schema_report(spark: SparkSession, df: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 
-def preview(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
-    """The first ``n`` rows by ``order_by``, values unchanged (a top-n, not a full sort)."""
-    return df.orderBy(*order_by).limit(n)
+def preview(df: DataFrame, n: int, order_by: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
+    """The first ``n`` rows by ``order_by`` (optionally only ``columns``), values unchanged.
+
+    A top-n, not a full sort. Print it with ``show(n, truncate=..., vertical=...)``.
+    """
+    top = df.orderBy(*order_by).limit(n)
+    return top.select(*columns) if columns else top
 
 
 def missing_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -18,15 +18,26 @@ from reelstat.sources import run_records as rr
 CONFIG = ("workload", "engine", "executors")
 
 
-def extract_results(lines: DataFrame, job: str = "job_id", order: str = "line_no", line: str = "line") -> DataFrame:
+def extract_results(
+    lines: DataFrame, job: str = "job_id", order: str = "line_no", line: str = "line", strict: bool = False
+) -> DataFrame:
     """Per job: whether any result line exists, and the fields of the one with the largest
-    ``order``. Repeated lines need no dedupe: ``max_by`` and ``max`` ignore copies."""
+    ``order``. Repeated lines need no dedupe: ``max_by`` and ``max`` ignore copies.
+
+    With ``strict`` a job without a result line is an error (checked with one extra job)
+    instead of a row flagged ``found = false``.
+    """
     rec = rr.line_record(line)
     per_job = lines.select(job, order, rec.alias("_rec")).groupBy(job).agg(
         F.max(F.col("_rec").isNotNull()).alias("found"),
         F.max_by("_rec", F.when(F.col("_rec").isNotNull(), F.col(order))).alias("_rec"),
     )
-    return finish_records(per_job, [job, "found"])
+    out = finish_records(per_job, [job, "found"])
+    if strict:
+        missing = out.filter(~F.col("found")).select(job).limit(5).collect()
+        if missing:
+            raise ValueError(f"no result line in the log of jobs {[r[0] for r in missing]}")
+    return out
 
 
 def finish_records(df: DataFrame, keep: Sequence[str], text: str = "_rec") -> DataFrame:

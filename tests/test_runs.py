@@ -157,3 +157,9 @@ def test_benchmark_summary_brute_force(spark, sf, tmp_path):
         assert got[workload].pandas_seconds == pytest.approx(mean("pandas")) if mean("pandas") else got[workload].pandas_seconds is None
         assert got[workload].spark1_seconds == pytest.approx(mean(("pyspark", 1))) if mean(("pyspark", 1)) else got[workload].spark1_seconds is None
         assert got[workload].spark2_seconds == pytest.approx(mean(("pyspark", 2))) if mean(("pyspark", 2)) else got[workload].spark2_seconds is None
+
+
+def test_strict_extraction_raises_on_missing_record(spark):
+    lines = spark.createDataFrame([(1, 1, "INFO no record")], "job_id bigint, line_no bigint, line string")
+    with pytest.raises(ValueError):
+        R.extract_results(lines, strict=True)
