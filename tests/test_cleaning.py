@@ -159,3 +159,23 @@ def test_title_year_collisions_brute_force(spark, sf):
     want = {k: (len(v), sorted(v)) for k, v in groups.items() if len(v) >= 2}
     got = {(r.title_key, r.year): (r.movie_count, r.movie_ids) for r in catalog.title_year_collisions(spark, sf).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("plan_fn", [catalog.genre_stats, catalog.decade_trend, catalog.above_decade_mean, catalog.missing_profile])
+def test_results_do_not_depend_on_ansi_mode(spark, sf, plan_fn):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        on = sorted(map(tuple, plan_fn(spark, sf).collect()))
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        off = sorted(map(tuple, plan_fn(spark, sf).collect()))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert on == off
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf):
+    raw = catalog.raw_catalog(spark, sf)
+    a = sorted(map(tuple, catalog.genre_stats_of(catalog.analytic_catalog_of(raw)).collect()))
+    b = sorted(map(tuple, catalog.genre_stats_of(catalog.analytic_catalog_of(raw.repartition(11))).collect()))
+    assert a == b
