@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstat.session import list_subfolders
@@ -63,11 +62,3 @@ def latest_batch(spark: SparkSession, table_dir: str, before: int | None = None)
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(table_dir, batch_id))
-
-
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def lit_none(data_type: str):
-    return F.lit(None).cast(data_type)
