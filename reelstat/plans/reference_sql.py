@@ -21,10 +21,11 @@ def over(views: dict[str, str], body: str) -> str:
     lines = body.splitlines()
     code = [i for i, line in enumerate(lines) if line.strip() and not line.lstrip().startswith("--")]
     first = lines[code[0]].lstrip() if code else ""
-    if first.upper().startswith("WITH "):
-        # Merge with the body's own CTE list.
-        lines[code[0]] = first[len("WITH "):]
-        return f"WITH {ctes},\n" + "\n".join(lines)
+    for opener in ("WITH RECURSIVE ", "WITH "):
+        if first.upper().startswith(opener):
+            # Merge with the body's own CTE list.
+            lines[code[0]] = first[len(opener):]
+            return f"{opener}{ctes},\n" + "\n".join(lines)
     return f"WITH {ctes}\n{body}"
 
 
