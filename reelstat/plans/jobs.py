@@ -165,3 +165,31 @@ def catalog_upsert(spark: SparkSession, folder: str, table_dir: str | None = Non
     table_dir = table_dir or fresh_folder(spark, "catalog_upsert")
     final = upsert_batches(spark, catalog.raw_catalog(spark, folder), table_dir)
     return final.select(*UPSERT_COLUMNS)
+
+
+def catalog_daily_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC load day: raw rows, rows passing analytic validation, distinct valid movies
+    and movies loaded validly for the first time that day (to watch the daily batches).
+
+    Each figure is an aggregate per day or per movie (first valid day), so the work is two
+    partial-then-final aggregations and a join of two tables with one row per day.
+    """
+    flagged = cleaning.classify(catalog.raw_catalog(spark, folder), ANALYTIC).select(
+        "movie_id", utc_date("loaded_at").alias("load_day"), F.col(cleaning.REASON).isNull().alias("valid")
+    )
+    per_day = flagged.groupBy("load_day").agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if("valid").alias("valid_rows"))
+    valid = flagged.filter("valid")
+    movies = valid.groupBy("load_day", "movie_id").agg(F.count(F.lit(1)).alias("_n")).groupBy("load_day").agg(
+        F.count(F.lit(1)).alias("movies")
+    )
+    first_days = valid.groupBy("movie_id").agg(F.min("load_day").alias("load_day")).groupBy("load_day").agg(
+        F.count(F.lit(1)).alias("new_movies")
+    )
+    out = per_day.join(movies, "load_day", "left").join(first_days, "load_day", "left")
+    return out.select(
+        "load_day",
+        "raw_rows",
+        "valid_rows",
+        F.coalesce("movies", F.lit(0)).alias("movies"),
+        F.coalesce("new_movies", F.lit(0)).alias("new_movies"),
+    )

@@ -23,11 +23,18 @@ def load_test_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_test_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Write the per-run report and its progress checkpoints; return the report."""
+    """Write the per-run report and its progress checkpoints; return the report.
+
+    Repeated requests are removed once, into a written table of the needed columns, and
+    both outputs read that table instead of each shuffling the whole log by request_id.
+    """
     out_dir = out_dir or fresh_folder(spark, "load_test_report")
-    log = _log(spark, folder)
-    Q.progress(log).write.mode("overwrite").parquet(os.path.join(out_dir, "progress"))
-    Q.load_test_report(log).write.mode("overwrite").parquet(os.path.join(out_dir, "report"))
+    unique_path = os.path.join(out_dir, "unique_requests")
+    columns = ["run_id", "status", "started_at", "finished_at", "duration"]
+    Q.unique_requests(_log(spark, folder), columns).write.mode("overwrite").parquet(unique_path)
+    unique = spark.read.parquet(unique_path)
+    Q.progress(unique).write.mode("overwrite").parquet(os.path.join(out_dir, "progress"))
+    Q.load_test_report(unique).write.mode("overwrite").parquet(os.path.join(out_dir, "report"))
     return spark.read.parquet(os.path.join(out_dir, "report"))
 
 
