@@ -136,11 +136,20 @@ def scaling_curve(speedups: DataFrame, engine: str = "pyspark") -> DataFrame:
 
 def warm_summary(runs: DataFrame, run: str = "run_id") -> DataFrame:
     """Per configuration: jobs, mean cold (first) run and mean warm run, and their ratio."""
-    once = runs.dropDuplicates([run]).filter(F.col("seconds").isNotNull())
-    out = once.groupBy(*CONFIG).agg(
-        F.count_distinct("job_id").alias("jobs"),
-        F.avg(F.when(F.col("run_number") == 1, F.col("seconds"))).alias("cold_seconds"),
-        F.avg(F.when(F.col("run_number") >= 2, F.col("seconds"))).alias("warm_seconds"),
+    once = runs.select(run, "job_id", *CONFIG, "run_number", "seconds").dropDuplicates([run]).filter(F.col("seconds").isNotNull())
+    cold = F.col("run_number") == 1
+    warm = F.col("run_number") >= 2
+    # Per job first, then per configuration: the job count needs no distinct aggregate.
+    per_job = once.groupBy(*CONFIG, "job_id").agg(
+        F.sum(F.when(cold, F.col("seconds"))).alias("_cs"),
+        F.count(F.when(cold, F.lit(1))).alias("_cn"),
+        F.sum(F.when(warm, F.col("seconds"))).alias("_ws"),
+        F.count(F.when(warm, F.lit(1))).alias("_wn"),
+    )
+    out = per_job.groupBy(*CONFIG).agg(
+        F.count(F.lit(1)).alias("jobs"),
+        F.try_divide(F.sum("_cs"), F.sum("_cn")).alias("cold_seconds"),
+        F.try_divide(F.sum("_ws"), F.sum("_wn")).alias("warm_seconds"),
     )
     return out.withColumn("cold_to_warm", F.try_divide(F.col("cold_seconds"), F.col("warm_seconds")))
 
