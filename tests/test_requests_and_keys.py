@@ -192,3 +192,11 @@ def test_minute_windows_brute_force(spark, sf, tmp_path):
         counted = g[~g["late"]]
         want[(run, pd.Timestamp(start).to_pydatetime().replace(tzinfo=None))] = (len(counted), int(counted["ok"].sum()), int(g["late"].sum()))
     assert {(k[0], k[1].replace(tzinfo=None)): v for k, v in got.items()} == want
+
+
+def test_distinct_clients_within_bounds(spark, sf):
+    exact = {r.run_id: r.n for r in spark.read.parquet(f"{sf}/http_requests.parquet").groupBy("run_id").agg(F.countDistinct("client").alias("n")).collect()}
+    approx = {r.run_id: r.approx_clients for r in load_tests.request_distinct_clients_approx(spark, sf).collect()}
+    assert set(exact) == set(approx)
+    for run, n in exact.items():
+        assert abs(approx[run] - n) <= (2 if n < 40 else 0.05 * n)
