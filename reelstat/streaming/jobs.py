@@ -118,18 +118,33 @@ def stream_run_log_extract(spark: SparkSession, source: str, out_dir: str, max_f
 # ---------------------------------------------------------------- request outcomes
 
 
-def stream_request_summary(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def unique_request_stream(reqs: DataFrame, dedupe_horizon: str | None) -> DataFrame:
+    """Drop repeated rows of a request from a stream ordered by ``ingested_at``.
+
+    Without a horizon every request id stays in the state store, so copies arriving any time
+    later still count once (exact, state grows with the ids). With a horizon such as
+    ``"6 hours"`` ids are forgotten once the ``ingested_at`` watermark passes them, which
+    bounds the state; copies must then arrive within the horizon of the first one.
+    """
+    if dedupe_horizon is None:
+        return reqs.dropDuplicates(["request_id"])
+    return reqs.withWatermark("ingested_at", dedupe_horizon).dropDuplicatesWithinWatermark(["request_id"])
+
+
+def stream_request_summary(
+    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int = 1, dedupe_horizon: str | None = None
+) -> DataFrame:
     """Per-run load-test totals kept up to date as request outcomes arrive.
 
-    Repeated rows of a request are dropped by a streaming dedupe on request_id (its state
-    remembers every id, so copies arriving far apart still count once); the per-run totals
-    are a streaming aggregate. Both live in the checkpointed state store.
+    Repeated rows of a request are dropped by a streaming dedupe on request_id (see
+    :func:`unique_request_stream`); the per-run totals are a streaming aggregate. Both live
+    in the checkpointed state store.
     """
     result_dir = os.path.join(out_dir, "summary")
     reqs = parquet_stream(spark, source, max_files_per_trigger).select(
-        "request_id", "run_id", "status", "started_at", "finished_at", "duration"
+        "request_id", "run_id", "status", "started_at", "finished_at", "duration", "ingested_at"
     )
-    totals = reqs.dropDuplicates(["request_id"]).groupBy("run_id").agg(
+    totals = unique_request_stream(reqs, dedupe_horizon).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(is_ok()).alias("ok"),
         F.min("started_at").alias("_first"),
@@ -155,7 +170,12 @@ def stream_request_summary(spark: SparkSession, source: str, out_dir: str, max_f
 
 
 def stream_minute_windows(
-    spark: SparkSession, source: str, out_dir: str, lateness_minutes: int = 10, max_files_per_trigger: int = 1
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    lateness_minutes: int = 10,
+    max_files_per_trigger: int = 1,
+    dedupe_horizon: str | None = None,
 ) -> DataFrame:
     """Per run and UTC minute of completion: counted requests, successes, and rows dropped
     for arriving more than ``lateness_minutes`` after the end of their window.
@@ -170,7 +190,8 @@ def stream_minute_windows(
     start = utc_minute("finished_at")
     deadline_micros = micros(start) + F.lit(MICROS_PER_MINUTE + lateness_minutes * MICROS_PER_MINUTE)
     late = micros("ingested_at") > deadline_micros
-    flagged = reqs.dropDuplicates(["request_id"]).select("run_id", start.alias("window_start"), late.alias("_late"), is_ok().alias("_ok"))
+    unique = unique_request_stream(reqs, dedupe_horizon)
+    flagged = unique.select("run_id", start.alias("window_start"), late.alias("_late"), is_ok().alias("_ok"))
     windows = flagged.groupBy("run_id", "window_start").agg(
         F.count_if(~F.col("_late")).alias("completed"),
         F.count_if(~F.col("_late") & F.col("_ok")).alias("ok"),

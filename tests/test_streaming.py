@@ -115,3 +115,16 @@ def test_kv_stream_restart(spark, sf, landing):
     result = S.stream_kv_snapshot(spark, watched, out)
     want = K.latest_by_key(K.with_defaults(writes).select("key", "value", "seq"))
     assert rows(result.select("key", "value", "seq")) == rows(want)
+
+
+def test_request_summary_with_bounded_dedupe_state(spark, sf, landing):
+    log = spark.read.parquet(f"{sf}/http_requests.parquet")
+    # Files arrive in ingested_at order, as the bounded-state mode requires.
+    staged = log.withColumn("ingested_at_us", F.unix_micros("ingested_at"))
+    folders = stage(staged, str(landing / "staged"), 3, "ingested_at_us")
+    watched = str(landing / "incoming")
+    arrive(spark, folders, watched, 3)
+    summary = S.stream_request_summary(spark, watched, str(landing / "summary"), dedupe_horizon="6 hours")
+    got = {r.run_id: (r.requests, r.ok, r.failed) for r in summary.collect()}
+    want = {r.run_id: (r.requests, r.ok, r.failed) for r in Q.load_test_report(log).collect()}
+    assert got == want
