@@ -131,33 +131,37 @@ def upsert(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return merged.select("movie_id", *[F.col(f"_w.{c}").alias(c) for c in ("loaded_at", "src_row", *rest)])
 
 
-def stage_daily_batches(raw: DataFrame, batches_dir: str) -> None:
-    """Validate and type the raw rows once and store them partitioned by UTC load day, so
-    each batch is later read alone through partition pruning."""
-    loads = valid_loads(raw).withColumn("load_day", utc_date("loaded_at"))
-    loads.write.mode("overwrite").partitionBy("load_day").parquet(batches_dir)
+def merge_daily_batches(loads: DataFrame, batches_dir: str) -> None:
+    """Merge each UTC load day's rows by movie_id on their own and store every day as its
+    own partition ``load_day=<date>``.
+
+    Dynamic partition overwrite replaces exactly the days present in ``loads``, so rerunning
+    a batch rewrites only its own folder and leaves the others as they are.
+    """
+    by_day = loads.withColumn("load_day", utc_date("loaded_at"))
+    rest = [c for c in UPSERT_COLUMNS if c not in ("movie_id", "loaded_at")]
+    best = by_day.groupBy("load_day", "movie_id").agg(F.max(F.struct("loaded_at", "src_row", *rest)).alias("_w"))
+    winners = best.select("load_day", "movie_id", *[F.col(f"_w.{c}").alias(c) for c in ("loaded_at", "src_row", *rest)])
+    winners.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_day").parquet(batches_dir)
 
 
 def upsert_batches(spark: SparkSession, raw: DataFrame, table_dir: str) -> DataFrame:
-    """Apply the raw rows as daily (UTC) batches in date order; each batch writes a new
-    table version ``v=<n>`` and the newest version is the table.
+    """Apply the raw rows as daily (UTC) batches and write the resulting table version.
 
-    The days are the partition folders of the staged batches (one name per day, never the
-    rows themselves), so the driver only lists folders.
+    Each batch is merged by movie_id into its day folder, then all day folders are merged by
+    movie_id into table version ``v=<n>`` (the newest version is the table). The merge keeps
+    the latest load and is associative, commutative and idempotent, so applying the batches
+    in date order, all at once or with reruns gives the same table; the work is one pass
+    over the loads instead of one table rewrite per day.
     """
-    batches_dir = os.path.join(table_dir, "_batches")
-    stage_daily_batches(raw, batches_dir)
-    days = sorted(name.split("=", 1)[1] for name in list_subfolders(spark, batches_dir) if name.startswith("load_day="))
-    staged = spark.read.parquet(batches_dir)
+    batches_dir = os.path.join(table_dir, "batches")
+    merge_daily_batches(valid_loads(raw), batches_dir)
     versions = [int(v.split("=", 1)[1]) for v in list_subfolders(spark, table_dir) if v.startswith("v=")]
     current_version = max(versions, default=0)
-    for day in days:
-        current = spark.read.parquet(os.path.join(table_dir, f"v={current_version}")) if current_version else None
-        batch = staged.filter(F.col("load_day") == F.lit(day).cast("date")).drop("load_day")
-        merged = upsert(current, batch)
-        current_version += 1
-        _write(merged, os.path.join(table_dir, f"v={current_version}"))
-    return spark.read.parquet(os.path.join(table_dir, f"v={current_version}"))
+    current = spark.read.parquet(os.path.join(table_dir, f"v={current_version}")) if current_version else None
+    merged = upsert(current, spark.read.parquet(batches_dir).drop("load_day"))
+    _write(merged, os.path.join(table_dir, f"v={current_version + 1}"))
+    return spark.read.parquet(os.path.join(table_dir, f"v={current_version + 1}"))
 
 
 def catalog_upsert(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
