@@ -56,6 +56,7 @@ def test_number_parsing(spark, text, whole, real):
 
 
 def test_analytic_cleaning_rules(spark):
+    # Made-up raw catalog rows, one per rule (and a valid copy after an invalid one).
     rows = [
         # id 1: the first copy is invalid (score out of range), the second is valid and wins
         (1, 1, "Alpha", "A", "1994", "11.5", "2000", "10", "剧情/犯罪", "US", "D1", "s"),
@@ -102,6 +103,7 @@ def test_analytic_cleaning_is_idempotent(spark, sf):
 
 
 def test_descriptive_cleaning_keeps_unparsable_as_null(spark):
+    # Made-up raw rows with unparsable numbers and blank text.
     rows = [
         (1, 10, "A", None, "abc", "NaN", "", None, None, None, None, None),
         (2, 10, "A2", "x", "2000", "5", "1", "2", "g", "c", "d", "s"),

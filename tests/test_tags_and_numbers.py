@@ -98,6 +98,7 @@ def test_genre_distinct_approx_within_bounds(spark, sf):
 
 
 def test_top_per_period_ties_and_threshold(spark):
+    # Made-up catalog rows with ties on score and votes and one row below the threshold.
     rows = [
         (1, "a", 1991, 9.0, 1000, "x"),
         (2, "b", 1992, 9.0, 1000, "x"),
