@@ -1,0 +1 @@
+"""Column expressions: lenient number parsing, exact rounding, tag splitting and UTC time."""

@@ -1,0 +1 @@
+"""Incremental jobs over arriving Parquet files, restartable from their checkpoints."""
