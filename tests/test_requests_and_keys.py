@@ -200,3 +200,20 @@ def test_distinct_clients_within_bounds(spark, sf):
     assert set(exact) == set(approx)
     for run, n in exact.items():
         assert abs(approx[run] - n) <= (2 if n < 40 else 0.05 * n)
+
+
+@pytest.mark.parametrize("plan_fn", [load_tests.request_minute_rate, kv_store.kv_store_restart])
+def test_results_do_not_depend_on_session_time_zone(spark, sf, plan_fn):
+    def instants(df):
+        cols = [F.unix_micros(f.name).alias(f.name) if f.dataType.simpleString() == "timestamp" else F.col(f.name) for f in df.schema.fields]
+        return sorted(map(tuple, df.select(*cols).collect()))
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = instants(plan_fn(spark, sf))
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        other = instants(plan_fn(spark, sf))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == other
