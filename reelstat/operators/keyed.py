@@ -128,3 +128,21 @@ def lookup_as_of(reads: DataFrame, writes: DataFrame, bucket_seconds: int = 60)
     local = events.withColumn("_local", F.max("_w").over(so_far)).filter(F.col("_kind") == 1)
     answered = local.join(carried, ["key", "_b"], "left").withColumn("_v", F.greatest("_local", "_carried"))
     return answered.select("request_id", "key", F.col("_v.value").alias("value"), F.col("_v.seq").alias("seq"))
+
+
+def value_size_profile(writes: DataFrame, large_bytes: int = 1024) -> DataFrame:
+    """Per key over unique writes: how many stored an empty value, a value under
+    ``large_bytes`` UTF-8 bytes and a larger one, and the largest value size.
+
+    One partial-then-final aggregate per key, so a key taking many writes is combined on
+    the map side.
+    """
+    once = writes.select("seq", "key", "value").dropDuplicates(["seq"])
+    size = F.octet_length("value")
+    return once.groupBy("key").agg(
+        F.count(F.lit(1)).alias("writes"),
+        F.count_if(size == 0).alias("empty_values"),
+        F.count_if((size > 0) & (size < large_bytes)).alias("small_values"),
+        F.count_if(size >= large_bytes).alias("large_values"),
+        F.max(size).cast("bigint").alias("max_value_bytes"),
+    )

@@ -180,3 +180,24 @@ def benchmark_summary(records: DataFrame) -> DataFrame:
     )
     out = out.withColumn("parallel_fraction", amdahl_fraction(F.col("spark_speedup")))
     return out.withColumn("amdahl_speedup", amdahl_prediction(F.col("parallel_fraction")))
+
+
+def outlier_jobs(runs: DataFrame, factor: float = 2.0, accuracy: int = 10_000, run: str = "run_id") -> DataFrame:
+    """Jobs whose mean warm run (run_number >= 2) exceeds ``factor`` times the median of the
+    warm means of all jobs of the same configuration.
+
+    The median is ``percentile_approx`` (rank error at most 1/accuracy), so a configuration
+    with millions of jobs keeps a fixed-size sketch instead of all its values in one task.
+    """
+    once = runs.select(run, "job_id", *CONFIG, "run_number", "seconds").dropDuplicates([run])
+    warm = once.filter((F.col("run_number") >= 2) & F.col("seconds").isNotNull())
+    per_job = warm.groupBy(*CONFIG, "job_id").agg(F.avg("seconds").alias("warm_seconds"))
+    medians = per_job.groupBy(*CONFIG).agg(F.percentile_approx("warm_seconds", 0.5, accuracy).alias("median_warm_seconds"))
+    joined = per_job.join(medians, list(CONFIG))
+    return joined.filter(F.col("warm_seconds") > F.lit(factor) * F.col("median_warm_seconds")).select(
+        "job_id",
+        *CONFIG,
+        "warm_seconds",
+        "median_warm_seconds",
+        (F.col("warm_seconds") / F.col("median_warm_seconds")).alias("ratio"),
+    )

@@ -132,3 +132,9 @@ def genre_benchmark_run(spark: SparkSession, folder: str, out_dir: str | None =
     df = spark.createDataFrame([record], rr.RUN_RECORD_SCHEMA)
     df.coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, "record"))
     return df
+
+
+def run_outlier_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark jobs whose warm runs are more than twice as slow as their configuration's
+    median job, to spot noisy or misconfigured submissions."""
+    return R.outlier_jobs(read_table(spark, folder, "bench_runs"))

@@ -71,3 +71,8 @@ def kv_store_restart(spark: SparkSession, folder: str, out_dir: str | None = Non
     final_path = os.path.join(out_dir, "snapshot_final")
     K.merge_snapshots(persisted, later).write.mode("overwrite").parquet(final_path)
     return spark.read.parquet(final_path)
+
+
+def kv_value_size_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per store key: writes by value size band, to find keys storing large values."""
+    return K.value_size_profile(writes(spark, folder))

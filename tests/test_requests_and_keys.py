@@ -217,3 +217,16 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf, plan_fn):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == other
+
+
+def test_value_size_profile_brute_force(spark, sf):
+    pdf = spark.read.parquet(f"{sf}/kv_writes.parquet").toPandas().drop_duplicates("seq")
+    pdf["key"] = pdf["key"].fillna("testkey")
+    pdf["value"] = pdf["value"].fillna("hello")
+    pdf["size"] = pdf["value"].map(lambda v: len(v.encode("utf-8")))
+    want = {
+        k: (len(g), int((g["size"] == 0).sum()), int(((g["size"] > 0) & (g["size"] < 1024)).sum()), int((g["size"] >= 1024).sum()), int(g["size"].max()))
+        for k, g in pdf.groupby("key")
+    }
+    got = {r.key: (r.writes, r.empty_values, r.small_values, r.large_values, r.max_value_bytes) for r in kv_store.kv_value_size_profile(spark, sf).collect()}
+    assert got == want

@@ -163,3 +163,22 @@ def test_strict_extraction_raises_on_missing_record(spark):
     lines = spark.createDataFrame([(1, 1, "INFO no record")], "job_id bigint, line_no bigint, line string")
     with pytest.raises(ValueError):
         R.extract_results(lines, strict=True)
+
+
+def test_outlier_jobs_brute_force(spark, sf):
+    import statistics
+
+    pdf = spark.read.parquet(f"{sf}/bench_runs.parquet").toPandas().drop_duplicates("run_id")
+    warm = pdf[(pdf["run_number"] >= 2) & pdf["seconds"].notna()]
+    per_job = warm.groupby(["workload", "engine", "executors", "job_id"])["seconds"].mean().reset_index()
+    got = {r.job_id for r in benchmarks.run_outlier_jobs(spark, sf).collect()}
+    clear_in, clear_out = set(), set()
+    for _, g in per_job.groupby(["workload", "engine", "executors"]):
+        values = sorted(g["seconds"])
+        lo, hi = values[(len(values) - 1) // 2], values[len(values) // 2]
+        for job, s in zip(g["job_id"], g["seconds"]):
+            if s > 2 * hi:
+                clear_in.add(job)
+            if s <= 2 * lo:
+                clear_out.add(job)
+    assert clear_in <= got and not (got & clear_out)
