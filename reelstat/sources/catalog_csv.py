@@ -15,9 +15,8 @@ Files are independent, so Spark spreads them over tasks; a file is the unit of w
 
 from __future__ import annotations
 
-import sys
-
 import re
+import sys
 from collections.abc import Iterator
 
 import pandas as pd

@@ -2,15 +2,15 @@
 
 Each job reads Parquet files as they arrive, keeps its state across micro-batches and is
 restartable from its checkpoint folder: Spark's checkpoint records which files were read,
-and every sink write is keyed by the micro-batch id so a replayed batch replaces its own
-output. The final result over the whole input equals the batch job's result.
+and every sink write is either Spark's exactly-once file sink or keyed by the micro-batch id,
+so a replayed batch replaces its own output. The final result over the whole input equals
+the batch job's result.
 """
 
 from __future__ import annotations
 
-import sys
-
 import os
+import sys
 from collections.abc import Callable
 
 from pyspark import cloudpickle
