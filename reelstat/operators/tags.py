@@ -48,24 +48,32 @@ def tag_stats(
     group_by: Sequence[str] = (),
     sep: str = "/",
     exclude: Iterable[str] = DEFAULT_EXCLUDED_PARTS,
+    ids_unique: bool = True,
 ) -> DataFrame:
     """Per tag: distinct entities, mean score over (entity, tag) pairs and summed votes.
 
     A tag listed twice by one entity counts once in ``movie_count`` and twice in the mean
     and the vote total. With ``places`` the mean is exact and rounded half up; with
-    ``places=None`` it is the unrounded double mean.
+    ``places=None`` it is the unrounded double mean. With ``ids_unique=False`` (an id may
+    occur on several rows) the pairs are first combined per (tag, id), which costs one more
+    shuffle.
     """
     keep = [id_col, score_col, *group_by] + ([votes_col] if votes_col else [])
     pairs = explode_tags(df, tag_col, keep, out, sep, exclude, distinct=True)
     m = F.col("m").cast("bigint")
-    aggs = [F.count(F.lit(1)).alias("movie_count"), F.sum(m).alias("_pairs")]
+    sums = [F.sum(m).alias("_pairs")]
     if places is None:
-        aggs.append(F.sum(m * F.col(score_col)).alias("_score"))
+        sums.append(F.sum(m * F.col(score_col)).alias("_score"))
     else:
-        aggs.append(F.sum(m * to_units(score_col)).alias("_score"))
+        sums.append(F.sum(m * to_units(score_col)).alias("_score"))
     if votes_col:
-        aggs.append(F.sum(m * F.col(votes_col)).alias("total_rating_count"))
-    grouped = pairs.groupBy(out, *group_by).agg(*aggs)
+        sums.append(F.sum(m * F.col(votes_col)).alias("total_rating_count"))
+    if ids_unique:
+        grouped = pairs.groupBy(out, *group_by).agg(F.count(F.lit(1)).alias("movie_count"), *sums)
+    else:
+        per_id = pairs.groupBy(out, *group_by, id_col).agg(*sums)
+        totals = [F.sum(c).alias(c) for c in ["_pairs", "_score"] + (["total_rating_count"] if votes_col else [])]
+        grouped = per_id.groupBy(out, *group_by).agg(F.count(F.lit(1)).alias("movie_count"), *totals)
     if places is None:
         mean = (F.col("_score") / F.col("_pairs")).alias("avg_rating")
     else:

@@ -156,3 +156,12 @@ def test_top_per_period_operator_keeps_columns(spark):
     df = spark.createDataFrame([(1, "a", 1991, 9.0, 2000, "x")], CATALOG_SCHEMA)
     out = top_per_period(df, 3, 1000, ["movie_id", "rating_score", "rating_count"])
     assert out.columns == ["decade", "movie_id", "rating_score", "rating_count", "rank_in_decade"]
+
+
+def test_tag_stats_with_repeated_ids(spark, sf):
+    cat = catalog.analytic_catalog(spark, sf)
+    doubled = cat.unionByName(cat.limit(300))
+    unique = sorted(map(tuple, tags.tag_stats(cat, "genres", "genre").collect()))
+    repeated = {r.genre: r for r in tags.tag_stats(doubled, "genres", "genre", ids_unique=False).collect()}
+    # Repeated rows add pairs but no distinct movies.
+    assert sorted((g, repeated[g].movie_count) for g in repeated) == sorted((r[0], r[1]) for r in unique)
