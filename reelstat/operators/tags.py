@@ -1,6 +1,7 @@
 """Statistics over multi-valued attributes (genres, countries, directors).
 
-The input has one row per entity (``id_col`` unique), as cleaned catalogs do. Each row's
+By default the input has one row per entity (``id_col`` unique), as cleaned catalogs do
+(``ids_unique=False`` handles repeated ids with one more aggregation level). Each row's
 tags are reduced to distinct tags with their multiplicity *before* exploding, so one
 aggregation keyed by tag gives both the distinct-entity count and the pair-weighted sums.
 That is one shuffle instead of the two a ``count(DISTINCT ...)`` plan needs, and the
@@ -15,7 +16,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.functions.numeric import exact_mean, round_half_up_ratio, to_units, SCORE_SCALE
+from reelstat.functions.numeric import SCORE_SCALE, exact_mean, round_half_up_ratio, to_units
 from reelstat.functions.text import DEFAULT_EXCLUDED_PARTS, tag_multiplicities, tag_parts, unordered_pairs
 from reelstat.operators.ranking import top_k_per_group, top_n
 
