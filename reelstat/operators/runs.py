@@ -182,7 +182,7 @@ def benchmark_summary(records: DataFrame) -> DataFrame:
     return out.withColumn("amdahl_speedup", amdahl_prediction(F.col("parallel_fraction")))
 
 
-def outlier_jobs(runs: DataFrame, factor: float = 2.0, accuracy: int = 10_000, run: str = "run_id") -> DataFrame:
+def outlier_jobs(runs: DataFrame, factor: float = 1.25, accuracy: int = 10_000, run: str = "run_id") -> DataFrame:
     """Jobs whose mean warm run (run_number >= 2) exceeds ``factor`` times the median of the
     warm means of all jobs of the same configuration.
 

@@ -135,6 +135,6 @@ def genre_benchmark_run(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def run_outlier_jobs(spark: SparkSession, folder: str) -> DataFrame:
-    """Benchmark jobs whose warm runs are more than twice as slow as their configuration's
+    """Benchmark jobs whose warm runs are more than 25 % slower than their configuration's
     median job, to spot noisy or misconfigured submissions."""
     return R.outlier_jobs(read_table(spark, folder, "bench_runs"))

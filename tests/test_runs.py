@@ -177,8 +177,9 @@ def test_outlier_jobs_brute_force(spark, sf):
         values = sorted(g["seconds"])
         lo, hi = values[(len(values) - 1) // 2], values[len(values) // 2]
         for job, s in zip(g["job_id"], g["seconds"]):
-            if s > 2 * hi:
+            if s > 1.25 * hi:
                 clear_in.add(job)
-            if s <= 2 * lo:
+            if s <= 1.25 * lo:
                 clear_out.add(job)
     assert clear_in <= got and not (got & clear_out)
+    assert got
