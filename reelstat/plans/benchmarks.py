@@ -47,27 +47,33 @@ def run_records_of(files: DataFrame) -> DataFrame:
 
 
 def run_records_union(spark: SparkSession, folder: str) -> DataFrame:
+    """Run records of all result files, JSON documents and log files alike."""
     files = read_table(spark, folder, "result_files").select("file_id", "job_id", "path", "content")
     return run_records_of(files)
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per benchmark job: run count, timings in run order, their mean and the last run's rows."""
     return R.summarize_runs(read_table(spark, folder, "bench_runs"))
 
 
 def run_speedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Per workload and configuration: mean time and speedup over the pandas baseline."""
     return R.speedup(run_summary(spark, folder))
 
 
 def amdahl_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per workload: one-to-two-executor speedup, parallel fraction and Amdahl prediction."""
     return R.amdahl(run_speedup(spark, folder))
 
 
 def scaling_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Per workload and executor count: speedup over one executor and implied fraction."""
     return R.scaling_curve(run_speedup(spark, folder))
 
 
 def run_warm_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per configuration: jobs, mean cold and warm run times and their ratio."""
     return R.warm_summary(read_table(spark, folder, "bench_runs"))
 
 

@@ -33,6 +33,7 @@ RAW = "movies_raw"
 
 
 def raw_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw catalog table, every field as exported."""
     return read_table(spark, folder, RAW)
 
 
@@ -46,6 +47,7 @@ def analytic_catalog_of(raw: DataFrame) -> DataFrame:
 
 
 def analytic_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The analytically cleaned catalog of ``folder``."""
     return analytic_catalog_of(raw_catalog(spark, folder))
 
 
@@ -56,6 +58,7 @@ def descriptive_catalog_of(raw: DataFrame) -> DataFrame:
 
 
 def descriptive_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The descriptively cleaned catalog of ``folder``."""
     return descriptive_catalog_of(raw_catalog(spark, folder))
 
 
@@ -65,6 +68,7 @@ def clean_minimal_of(raw: DataFrame) -> DataFrame:
 
 
 def clean_minimal(spark: SparkSession, folder: str) -> DataFrame:
+    """The minimally cleaned catalog (id, score, genres) the benchmarked query reads."""
     return clean_minimal_of(raw_catalog(spark, folder))
 
 
@@ -72,26 +76,32 @@ def clean_minimal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Column positions, names and Spark types of the raw catalog."""
     return profiling.schema_report(spark, raw_catalog(spark, folder))
 
 
 def catalog_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The five earliest-arriving raw rows, unchanged."""
     return profiling.preview(raw_catalog(spark, folder), 5, ["src_row"])
 
 
 def missing_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing (null or blank) values per catalog column of the raw table."""
     return profiling.missing_profile(raw_catalog(spark, folder), CATALOG_COLUMNS)
 
 
 def numeric_summary_of(catalog: DataFrame) -> DataFrame:
+    """Count, mean, sample standard deviation, min and max of the numeric columns."""
     return profiling.numeric_summary(catalog, NUMERIC_COLUMNS)
 
 
 def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric summary of the descriptively cleaned catalog."""
     return numeric_summary_of(descriptive_catalog(spark, folder))
 
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows, rows left by descriptive cleaning, and rows removed."""
     raw = raw_catalog(spark, folder)
     return profiling.row_audit(raw, descriptive_catalog_of(raw))
 
@@ -128,6 +138,7 @@ def catalog_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def genre_stats_of(catalog: DataFrame) -> DataFrame:
+    """Per-genre statistics of a cleaned catalog, most common genres first."""
     stats = tags.tag_stats(catalog, "genres", "genre")
     return stats.orderBy(F.col("movie_count").desc(), F.col("avg_rating").desc(), F.col("genre").asc())
 
@@ -138,15 +149,18 @@ def genre_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def country_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per production country: distinct movies, exact mean score and total votes."""
     stats = tags.tag_stats(analytic_catalog(spark, folder), "countries", "country")
     return stats.orderBy(F.col("movie_count").desc(), F.col("avg_rating").desc(), F.col("country").asc())
 
 
 def director_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per director name: distinct movies, exact mean score and total votes."""
     return tags.tag_stats(analytic_catalog(spark, folder), "directors", "director")
 
 
 def genre_stats_minimal_of(minimal: DataFrame) -> DataFrame:
+    """Per-genre distinct movies and unrounded mean score of a minimal catalog."""
     stats = tags.tag_stats(minimal, "genres", "genre", votes_col=None, places=None)
     return stats.orderBy(F.col("movie_count").desc(), F.col("avg_rating").desc(), F.col("genre").asc())
 
@@ -157,48 +171,58 @@ def genre_stats_minimal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def genre_decade_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per genre and release decade: distinct movies and exact mean score."""
     catalog = analytic_catalog(spark, folder).withColumn("decade", bucket("year"))
     return tags.tag_stats(catalog, "genres", "genre", votes_col=None, group_by=["decade"])
 
 
 def top_rated_of(catalog: DataFrame, n: int = 10, min_votes: int = MIN_VOTES) -> DataFrame:
+    """The ``n`` best-scored movies with at least ``min_votes`` votes."""
     cols = ["movie_id", "title", "year", "rating_score", "rating_count", "genres", "countries"]
     qualified = catalog.filter(F.col("rating_count") >= min_votes).select(*cols)
     return top_n(qualified, [F.col("rating_score").desc(), F.col("rating_count").desc(), F.col("movie_id").asc()], n)
 
 
 def top_rated(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-scored movies with at least 1000 votes."""
     return top_rated_of(analytic_catalog(spark, folder))
 
 
 def decade_trend_of(catalog: DataFrame) -> DataFrame:
+    """Per release decade: movies, exact mean score and mean votes, in decade order."""
     return period_trend(catalog).orderBy("decade")
 
 
 def decade_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Decade trend of the analytic catalog."""
     return decade_trend_of(analytic_catalog(spark, folder))
 
 
 def decade_top3_of(catalog: DataFrame, k: int = 3, min_votes: int = MIN_VOTES) -> DataFrame:
+    """The best ``k`` movies with at least ``min_votes`` votes in each decade."""
     keep = ["movie_id", "title", "year", "rating_score", "rating_count"]
     ranked = top_per_period(catalog, k, min_votes, keep)
     return ranked.select("decade", "rank_in_decade", *keep).orderBy(F.col("decade").desc(), "rank_in_decade")
 
 
 def decade_top3(spark: SparkSession, folder: str) -> DataFrame:
+    """The three best-scored movies with at least 1000 votes in each decade."""
     return decade_top3_of(analytic_catalog(spark, folder))
 
 
 def above_decade_mean_of(catalog: DataFrame, n: int = 10, min_votes: int = MIN_VOTES) -> DataFrame:
+    """The ``n`` movies with enough votes whose score most exceeds their decade's mean."""
     keep = ["movie_id", "title", "year", "rating_score", "rating_count"]
     return above_period_mean(catalog, n, min_votes, keep)
 
 
 def above_decade_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten movies with at least 1000 votes furthest above their decade's mean."""
     return above_decade_mean_of(analytic_catalog(spark, folder))
 
 
 def genre_top3(spark: SparkSession, folder: str) -> DataFrame:
+    """The three best-scored movies with at least 1000 votes in each genre."""
     catalog = analytic_catalog(spark, folder).filter(F.col("rating_count") >= MIN_VOTES)
     order = [F.col("rating_score").desc(), F.col("rating_count").desc(), F.col("movie_id").asc()]
     keep = ["movie_id", "title", "rating_score", "rating_count"]
@@ -207,15 +231,18 @@ def genre_top3(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def above_genre_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten (genre, movie) pairs with at least 1000 votes furthest above the genre's mean."""
     return tags.above_tag_mean(analytic_catalog(spark, folder), "genres", "genre", 10, MIN_VOTES)
 
 
 def genre_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """How many movies list each pair of different genres."""
     pairs = tags.tag_pairs(analytic_catalog(spark, folder), "genres")
     return pairs.select(F.col("a").alias("genre_a"), F.col("b").alias("genre_b"), "movie_count")
 
 
 def genre_distinct_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct movies per genre (HyperLogLog++), for very large catalogs."""
     return tags.tag_distinct_approx(analytic_catalog(spark, folder), "genres", "genre")
 
 

@@ -17,10 +17,12 @@ RESTART_CUTOFF = "2026-03-15 00:00:00"
 
 
 def writes(spark: SparkSession, folder: str) -> DataFrame:
+    """The write log with the store's defaults for omitted keys and values."""
     return K.with_defaults(read_table(spark, folder, "kv_writes"))
 
 
 def reads(spark: SparkSession, folder: str) -> DataFrame:
+    """The read log with the default key for omitted keys."""
     return K.read_keys(read_table(spark, folder, "kv_reads"))
 
 
@@ -30,23 +32,28 @@ def kv_store_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kv_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each read answered from the store's final contents; unknown keys give null."""
     snap = kv_store_replay(spark, folder)
     return K.lookup(reads(spark, folder).select("request_id", "key"), snap).select("request_id", "key", "value")
 
 
 def kv_lookup_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each read answered with the value the store held at the moment of the read."""
     return K.lookup_as_of(reads(spark, folder), writes(spark, folder))
 
 
 def kv_key_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per key: writes, distinct values, first and last write time and final value."""
     return K.key_history(writes(spark, folder))
 
 
 def kv_read_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web client: reads, reads that found their key, misses and hit rate."""
     return K.hit_rate(reads(spark, folder).select("client", "key"), kv_store_replay(spark, folder))
 
 
 def kv_heavy_keys_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys taking a large share of the writes, with their write counts."""
     return K.heavy_keys(writes(spark, folder))
 
 

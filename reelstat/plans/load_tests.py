@@ -39,38 +39,47 @@ def load_test_job(spark: SparkSession, folder: str, out_dir: str | None = None)
 
 
 def request_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Running totals per load-test run at every 500th completed request and the last."""
     return Q.progress(_log(spark, folder))
 
 
 def request_status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: requests by HTTP status class and their share."""
     return Q.status_breakdown(_log(spark, folder))
 
 
 def request_slowest(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten slowest requests of each run."""
     return Q.slowest(_log(spark, folder))
 
 
 def request_pod_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and backend pod: load, successes and latency."""
     return Q.pod_summary(_log(spark, folder))
 
 
 def request_inflight_peak(spark: SparkSession, folder: str) -> DataFrame:
+    """Peak concurrent requests of each run and when it was first reached."""
     return Q.inflight_peak(_log(spark, folder))
 
 
 def request_minute_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and UTC minute: completed requests, successes and mean latency."""
     return Q.minute_rate(_log(spark, folder))
 
 
 def request_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate p50, p95 and p99 latency of each run."""
     return Q.latency_quantiles(_log(spark, folder))
 
 
 def request_distinct_clients_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct load-tester clients per run."""
     return Q.distinct_clients_approx(_log(spark, folder))
 
 
 def request_pods_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and UTC minute: completed requests and distinct answering pods."""
     return Q.pods_per_minute(_log(spark, folder))
 
 
