@@ -86,3 +86,38 @@ def request_pods_per_minute(spark: SparkSession, folder: str) -> DataFrame:
 def request_error_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Per run and error text: how requests failed (timeouts, refused connections, ...)."""
     return Q.error_breakdown(_log(spark, folder))
+
+
+# Reports derived from the log with repeated requests already removed, by output name.
+REPORTS = {
+    "report": Q.load_test_report,
+    "progress": Q.progress,
+    "status_breakdown": Q.status_breakdown,
+    "slowest": Q.slowest,
+    "pod_summary": Q.pod_summary,
+    "minute_rate": Q.minute_rate,
+    "pods_per_minute": Q.pods_per_minute,
+    "latency_quantiles": Q.latency_quantiles,
+    "inflight_peak": Q.inflight_peak,
+    "error_breakdown": Q.error_breakdown,
+}
+
+
+def request_reports_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> dict[str, DataFrame]:
+    """Write every load-test report from one pass of request deduplication.
+
+    Each report on its own removes repeated requests with a shuffle of the whole log by
+    request_id. Here that happens once, into a written table of the columns the reports use,
+    and every report reads it; the reports are returned as read back from ``out_dir``.
+    """
+    out_dir = out_dir or fresh_folder(spark, "request_reports")
+    unique_path = os.path.join(out_dir, "unique_requests")
+    columns = ["run_id", "client", "pod", "status", "error", "started_at", "finished_at", "duration"]
+    Q.unique_requests(_log(spark, folder), columns).write.mode("overwrite").parquet(unique_path)
+    unique = spark.read.parquet(unique_path)
+    out = {}
+    for name, report in REPORTS.items():
+        path = os.path.join(out_dir, name)
+        report(unique).write.mode("overwrite").parquet(path)
+        out[name] = spark.read.parquet(path)
+    return out

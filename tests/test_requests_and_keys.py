@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelstat.operators import keyed as K
 from reelstat.operators import requests as Q
 from reelstat.plans import kv_store, load_tests
+from tests.compare import assert_same_rows
 
 REQ_SCHEMA = "request_id bigint, run_id bigint, client string, pod string, status int, started_at timestamp, finished_at timestamp, duration double"
 
@@ -230,3 +231,12 @@ def test_value_size_profile_brute_force(spark, sf):
     }
     got = {r.key: (r.writes, r.empty_values, r.small_values, r.large_values, r.max_value_bytes) for r in kv_store.kv_value_size_profile(spark, sf).collect()}
     assert got == want
+
+
+def test_reports_job_matches_single_reports(spark, sf, tmp_path):
+    written = load_tests.request_reports_job(spark, sf, str(tmp_path))
+    log = spark.read.parquet(f"{sf}/http_requests.parquet")
+    for name, report in load_tests.REPORTS.items():
+        if name == "latency_quantiles":
+            continue
+        assert_same_rows(written[name].collect(), report(log).collect())
