@@ -21,13 +21,15 @@ JobFn = Callable[[SparkSession, str], DataFrame]
 
 
 def available_jobs() -> dict[str, JobFn]:
-    """Every public job of the plans modules that takes ``(spark, folder)``."""
+    """Every public job of the plans modules that takes ``(spark, folder)`` and returns one
+    DataFrame."""
     found: dict[str, JobFn] = {}
     for module in (catalog, jobs, ingest, benchmarks, load_tests, kv_store, streams, text):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            if list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]:
+            sig = inspect.signature(fn)
+            if list(sig.parameters)[:2] == ["spark", "folder"] and sig.return_annotation in ("DataFrame", DataFrame):
                 found[name] = fn
     return found
 
