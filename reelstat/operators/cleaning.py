@@ -108,11 +108,19 @@ def keep_first(df: DataFrame, key: str, order_by: str, columns: Sequence[str] |
     return out.select(F.col(key), *[F.col(f"_w.{c}").alias(c) for c in [order_by, *rest]])
 
 
-def clean(df: DataFrame, spec: CleaningSpec) -> DataFrame:
-    """Apply a cleaning recipe: valid, typed rows, one per key, in ``spec.output`` order."""
+def clean(df: DataFrame, spec: CleaningSpec, columns: Sequence[str] | None = None) -> DataFrame:
+    """Apply a cleaning recipe: valid, typed rows, one per key, in ``spec.output`` order.
+
+    ``columns`` keeps only those output columns. They are selected *before* the dedupe, whose
+    ``min(struct(...))`` would otherwise carry every column through the shuffle (Catalyst
+    cannot prune fields of an aggregate buffer); validity does not depend on the dropped
+    columns, so the kept rows are the same.
+    """
     valid = classify(df, spec).filter(F.col(REASON).isNull()).drop(REASON)
-    kept = keep_first(valid, spec.key, spec.order_by)
-    return kept.select(*(spec.output or [c for c in valid.columns if c != spec.order_by]))
+    out = list(columns) if columns else list(spec.output or [c for c in valid.columns if c != spec.order_by])
+    needed = [spec.key, spec.order_by, *[c for c in out if c not in (spec.key, spec.order_by)]]
+    kept = keep_first(valid.select(*needed), spec.key, spec.order_by)
+    return kept.select(*out)
 
 
 def quarantine(df: DataFrame, spec: CleaningSpec) -> DataFrame:

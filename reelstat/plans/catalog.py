@@ -8,6 +8,7 @@ materialised table (see :mod:`reelstat.plans.jobs`).
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,15 +41,19 @@ def raw_catalog(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaned catalogs
 
 
-def analytic_catalog_of(raw: DataFrame) -> DataFrame:
+def analytic_catalog_of(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Analytic cleaning: required fields, 'Unknown' placeholders, parsed numbers with null
-    counts as 0, year 1880-2030 and score 0-10, one row per id (earliest arrival)."""
-    return cleaning.clean(raw, ANALYTIC)
+    counts as 0, year 1880-2030 and score 0-10, one row per id (earliest arrival).
+
+    ``columns`` keeps only those columns, chosen before the dedupe shuffle so that wide text
+    such as summaries is neither read nor shuffled by analyses that do not use it.
+    """
+    return cleaning.clean(raw, ANALYTIC, columns)
 
 
-def analytic_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """The analytically cleaned catalog of ``folder``."""
-    return analytic_catalog_of(raw_catalog(spark, folder))
+def analytic_catalog(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The analytically cleaned catalog of ``folder`` (optionally only ``columns``)."""
+    return analytic_catalog_of(raw_catalog(spark, folder), columns)
 
 
 def descriptive_catalog_of(raw: DataFrame) -> DataFrame:
@@ -145,18 +150,18 @@ def genre_stats_of(catalog: DataFrame) -> DataFrame:
 
 def genre_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per genre of the analytic catalog: distinct movies, exact mean score, total votes."""
-    return genre_stats_of(analytic_catalog(spark, folder))
+    return genre_stats_of(analytic_catalog(spark, folder, ["movie_id", "rating_score", "rating_count", "genres"]))
 
 
 def country_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per production country: distinct movies, exact mean score and total votes."""
-    stats = tags.tag_stats(analytic_catalog(spark, folder), "countries", "country")
+    stats = tags.tag_stats(analytic_catalog(spark, folder, ["movie_id", "rating_score", "rating_count", "countries"]), "countries", "country")
     return stats.orderBy(F.col("movie_count").desc(), F.col("avg_rating").desc(), F.col("country").asc())
 
 
 def director_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per director name: distinct movies, exact mean score and total votes."""
-    return tags.tag_stats(analytic_catalog(spark, folder), "directors", "director")
+    return tags.tag_stats(analytic_catalog(spark, folder, ["movie_id", "rating_score", "rating_count", "directors"]), "directors", "director")
 
 
 def genre_stats_minimal_of(minimal: DataFrame) -> DataFrame:
@@ -172,7 +177,7 @@ def genre_stats_minimal(spark: SparkSession, folder: str) -> DataFrame:
 
 def genre_decade_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Per genre and release decade: distinct movies and exact mean score."""
-    catalog = analytic_catalog(spark, folder).withColumn("decade", bucket("year"))
+    catalog = analytic_catalog(spark, folder, ["movie_id", "rating_score", "genres", "year"]).withColumn("decade", bucket("year"))
     return tags.tag_stats(catalog, "genres", "genre", votes_col=None, group_by=["decade"])
 
 
@@ -185,7 +190,7 @@ def top_rated_of(catalog: DataFrame, n: int = 10, min_votes: int = MIN_VOTES) ->
 
 def top_rated(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-scored movies with at least 1000 votes."""
-    return top_rated_of(analytic_catalog(spark, folder))
+    return top_rated_of(analytic_catalog(spark, folder, ["movie_id", "title", "year", "rating_score", "rating_count", "genres", "countries"]))
 
 
 def decade_trend_of(catalog: DataFrame) -> DataFrame:
@@ -195,7 +200,7 @@ def decade_trend_of(catalog: DataFrame) -> DataFrame:
 
 def decade_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Decade trend of the analytic catalog."""
-    return decade_trend_of(analytic_catalog(spark, folder))
+    return decade_trend_of(analytic_catalog(spark, folder, ["movie_id", "year", "rating_score", "rating_count"]))
 
 
 def decade_top3_of(catalog: DataFrame, k: int = 3, min_votes: int = MIN_VOTES) -> DataFrame:
@@ -207,7 +212,7 @@ def decade_top3_of(catalog: DataFrame, k: int = 3, min_votes: int = MIN_VOTES) -
 
 def decade_top3(spark: SparkSession, folder: str) -> DataFrame:
     """The three best-scored movies with at least 1000 votes in each decade."""
-    return decade_top3_of(analytic_catalog(spark, folder))
+    return decade_top3_of(analytic_catalog(spark, folder, ["movie_id", "title", "year", "rating_score", "rating_count"]))
 
 
 def above_decade_mean_of(catalog: DataFrame, n: int = 10, min_votes: int = MIN_VOTES) -> DataFrame:
@@ -218,12 +223,12 @@ def above_decade_mean_of(catalog: DataFrame, n: int = 10, min_votes: int = MIN_V
 
 def above_decade_mean(spark: SparkSession, folder: str) -> DataFrame:
     """The ten movies with at least 1000 votes furthest above their decade's mean."""
-    return above_decade_mean_of(analytic_catalog(spark, folder))
+    return above_decade_mean_of(analytic_catalog(spark, folder, ["movie_id", "title", "year", "rating_score", "rating_count"]))
 
 
 def genre_top3(spark: SparkSession, folder: str) -> DataFrame:
     """The three best-scored movies with at least 1000 votes in each genre."""
-    catalog = analytic_catalog(spark, folder).filter(F.col("rating_count") >= MIN_VOTES)
+    catalog = analytic_catalog(spark, folder, ["movie_id", "title", "rating_score", "rating_count", "genres"]).filter(F.col("rating_count") >= MIN_VOTES)
     order = [F.col("rating_score").desc(), F.col("rating_count").desc(), F.col("movie_id").asc()]
     keep = ["movie_id", "title", "rating_score", "rating_count"]
     ranked = tags.top_k_per_tag(catalog, "genres", "genre", 3, order, keep, "rank_in_genre")
@@ -232,23 +237,24 @@ def genre_top3(spark: SparkSession, folder: str) -> DataFrame:
 
 def above_genre_mean(spark: SparkSession, folder: str) -> DataFrame:
     """The ten (genre, movie) pairs with at least 1000 votes furthest above the genre's mean."""
-    return tags.above_tag_mean(analytic_catalog(spark, folder), "genres", "genre", 10, MIN_VOTES)
+    cat = analytic_catalog(spark, folder, ["movie_id", "title", "rating_score", "rating_count", "genres"])
+    return tags.above_tag_mean(cat, "genres", "genre", 10, MIN_VOTES)
 
 
 def genre_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """How many movies list each pair of different genres."""
-    pairs = tags.tag_pairs(analytic_catalog(spark, folder), "genres")
+    pairs = tags.tag_pairs(analytic_catalog(spark, folder, ["movie_id", "genres"]), "genres")
     return pairs.select(F.col("a").alias("genre_a"), F.col("b").alias("genre_b"), "movie_count")
 
 
 def genre_distinct_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct movies per genre (HyperLogLog++), for very large catalogs."""
-    return tags.tag_distinct_approx(analytic_catalog(spark, folder), "genres", "genre")
+    return tags.tag_distinct_approx(analytic_catalog(spark, folder, ["movie_id", "genres"]), "genres", "genre")
 
 
 def title_year_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Titles (trimmed of U+0020) released in the same year under several ids."""
-    catalog = analytic_catalog(spark, folder).select(F.trim("title").alias("title_key"), "year", "movie_id")
+    catalog = analytic_catalog(spark, folder, ["movie_id", "title", "year"]).select(F.trim("title").alias("title_key"), "year", "movie_id")
     grouped = catalog.groupBy("title_key", "year").agg(
         F.count(F.lit(1)).alias("movie_count"), F.array_sort(F.collect_list("movie_id")).alias("movie_ids")
     )
@@ -258,7 +264,7 @@ def title_year_collisions(spark: SparkSession, folder: str) -> DataFrame:
 def title_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Ids likely describing the same film: linked by the same year and the same trimmed
     title or the same non-blank trimmed original title, transitively."""
-    movies = analytic_catalog(spark, folder).select(
+    movies = analytic_catalog(spark, folder, ["movie_id", "year", "title", "original_title"]).select(
         "movie_id", "year", F.trim("title").alias("t"), F.trim("original_title").alias("o")
     )
     by_title = movies.select("movie_id", F.struct(F.lit("title").alias("kind"), "year", F.col("t").alias("text")).alias("grp"))
@@ -284,7 +290,8 @@ def rating_prediction(spark: SparkSession, folder: str, out_dir: str | None = No
     Saves the model and the test and baseline errors under ``out_dir``.
     """
     out_dir = out_dir or fresh_folder(spark, "rating_prediction")
-    rated = feature_frame(analytic_catalog(spark, folder).filter(F.col("rating_score") > 0))
+    columns = ["movie_id", "rating_score", "genres", "countries", "year", "rating_count", "collect_count"]
+    rated = feature_frame(analytic_catalog(spark, folder, columns).filter(F.col("rating_score") > 0))
     held_out = (F.col("movie_id") % 5) == 0
     predictions, evaluation = fit_and_predict(rated.filter(~held_out), rated.filter(held_out), os.path.join(out_dir, "model"))
     spark.createDataFrame(
@@ -297,7 +304,7 @@ def rating_prediction(spark: SparkSession, folder: str, out_dir: str | None = No
 
 def director_top3(spark: SparkSession, folder: str) -> DataFrame:
     """The three best-scored movies with at least 1000 votes per director name."""
-    cat = analytic_catalog(spark, folder).filter(F.col("rating_count") >= MIN_VOTES)
+    cat = analytic_catalog(spark, folder, ["movie_id", "title", "rating_score", "rating_count", "directors"]).filter(F.col("rating_count") >= MIN_VOTES)
     order = [F.col("rating_score").desc(), F.col("rating_count").desc(), F.col("movie_id").asc()]
     keep = ["movie_id", "title", "rating_score", "rating_count"]
     ranked = tags.top_k_per_tag(cat, "directors", "director", 3, order, keep, "rank_in_director")
@@ -306,5 +313,5 @@ def director_top3(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_decade_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Per production country and release decade: distinct movies and exact mean score."""
-    cat = analytic_catalog(spark, folder).withColumn("decade", bucket("year"))
+    cat = analytic_catalog(spark, folder, ["movie_id", "rating_score", "countries", "year"]).withColumn("decade", bucket("year"))
     return tags.tag_stats(cat, "countries", "country", votes_col=None, group_by=["decade"])

@@ -76,3 +76,10 @@ def test_scans_read_only_needed_columns(spark, data_root):
     assert "ReadSchema: struct<value:string>" in plan
     plan = plan_of(load_tests.request_slowest(spark, f"{data_root}/sf0.001"))
     assert "client" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_analyses_do_not_carry_wide_text_through_the_dedupe(spark, data_root):
+    plan = plan_of(catalog.genre_stats(spark, f"{data_root}/sf0.001"))
+    read_schema = plan.split("ReadSchema:")[1].split("\n")[0]
+    assert "summary" not in read_schema and "directors" not in read_schema
+    assert "summary" not in plan
