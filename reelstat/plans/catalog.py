@@ -56,15 +56,16 @@ def analytic_catalog(spark: SparkSession, folder: str, columns: Sequence[str] |
     return analytic_catalog_of(raw_catalog(spark, folder), columns)
 
 
-def descriptive_catalog_of(raw: DataFrame) -> DataFrame:
+def descriptive_catalog_of(raw: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Descriptive cleaning: required fields, placeholders in the catalog's language, parsed
-    numbers (unparsable stay null), no range check, one row per id (earliest arrival)."""
-    return cleaning.clean(raw, DESCRIPTIVE)
+    numbers (unparsable stay null), no range check, one row per id (earliest arrival).
+    ``columns`` keeps only those columns, chosen before the dedupe shuffle."""
+    return cleaning.clean(raw, DESCRIPTIVE, columns)
 
 
-def descriptive_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """The descriptively cleaned catalog of ``folder``."""
-    return descriptive_catalog_of(raw_catalog(spark, folder))
+def descriptive_catalog(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The descriptively cleaned catalog of ``folder`` (optionally only ``columns``)."""
+    return descriptive_catalog_of(raw_catalog(spark, folder), columns)
 
 
 def clean_minimal_of(raw: DataFrame) -> DataFrame:
@@ -102,13 +103,13 @@ def numeric_summary_of(catalog: DataFrame) -> DataFrame:
 
 def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Numeric summary of the descriptively cleaned catalog."""
-    return numeric_summary_of(descriptive_catalog(spark, folder))
+    return numeric_summary_of(descriptive_catalog(spark, folder, ["movie_id", *NUMERIC_COLUMNS]))
 
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows, rows left by descriptive cleaning, and rows removed."""
     raw = raw_catalog(spark, folder)
-    return profiling.row_audit(raw, descriptive_catalog_of(raw))
+    return profiling.row_audit(raw, descriptive_catalog_of(raw, ["movie_id"]))
 
 
 def catalog_quarantine(spark: SparkSession, folder: str) -> DataFrame:
