@@ -80,6 +80,11 @@ def shared_view(df: DataFrame, name: str) -> DataFrame:
     return cached
 
 
-def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """One row per line of text files, as ``value``; line breaks are not part of the text."""
-    return spark.read.text(path)
+def read_lines(spark: SparkSession, path: str | Sequence[str], line_sep: str | None = None) -> DataFrame:
+    """One row per line of text files, as ``value``; line breaks are not part of the text.
+
+    By default a line ends at LF, CRLF or a lone CR. Pass ``line_sep="\\n"`` to end lines
+    only at LF, so carriage returns stay part of the text (as in word counts that keep them).
+    """
+    reader = spark.read if line_sep is None else spark.read.option("lineSep", line_sep)
+    return reader.text(path)
