@@ -151,7 +151,7 @@ def test_as_of_lookup_brute_force(spark):
     }
 
 
-def test_heavy_keys_contract(spark, sf):
+def test_heavy_keys_within_tolerance(spark, sf):
     writes = spark.read.parquet(f"{sf}/kv_writes.parquet").dropDuplicates(["seq"]).withColumn("key", F.coalesce("key", F.lit("testkey")))
     counts = {r.key: r["count"] for r in writes.groupBy("key").count().collect()}
     n = sum(counts.values())
