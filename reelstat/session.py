@@ -16,6 +16,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the master is ``local`` or ``local[n]``; ``local-cluster`` has executors of its own."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, configuring one only in local mode."""
     sc = spark.sparkContext
@@ -26,7 +32,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
-    if sc.master.startswith("local"):
+    if _runs_in_one_process(spark):
         local = tempfile.mkdtemp(prefix="reelstat-checkpoints-")
         sc.setCheckpointDir(local)
         return sc.getCheckpointDir() or local
@@ -36,19 +42,38 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
-def _base_folder(spark: SparkSession) -> str:
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    return root
-
-
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared checkpoint root, for one run's outputs.
 
     Nothing is created here: Spark's writers create the folder on the shared file system.
     """
-    return os.path.join(_base_folder(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet into the shared folder and return the table read back.
+
+    For results that several later steps read: the work is done once, and a lost executor
+    costs a re-read rather than a recomputation.
+    """
+    spark = df.sparkSession
+    folder = fresh_folder(spark, name)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def publish_file(spark: SparkSession, name: str, data: bytes) -> str:
+    """Give every executor a local copy of a small file; ``SparkFiles.get`` finds it by the
+    name returned. The file itself lies in the shared folder, where new executors fetch it."""
+    folder = fresh_folder(spark, name)
+    path = f"{folder}/{os.path.basename(folder)}"
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target)
+    out.write(bytearray(data))
+    out.close()
+    spark.sparkContext.addFile(path)
+    return os.path.basename(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -62,11 +87,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def executor_count(spark: SparkSession) -> int:
-    """Number of executors serving the session; local mode counts as one."""
-    sc = spark.sparkContext
-    if sc.master.startswith("local"):
+    """Number of executors serving the session; one process counts as one."""
+    if _runs_in_one_process(spark):
         return 1
-    infos = sc.statusTracker().getExecutorInfos()
+    return count_executors(spark)
+
+
+def count_executors(spark: SparkSession) -> int:
+    """Executors registered with the scheduler, which lists the driver among them."""
+    infos = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
     return max(1, len(infos) - 1)
 
 
