@@ -12,10 +12,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm import bpe, exact_dedup, language, packing, simhash, toxicity
+from reelstat.llm import bpe, exact_dedup, language, outliers, packing, perplexity, simhash, toxicity, url_filter, warc
 from reelstat.sources.tables import read_table
 
 TOXIC_FROM = 0.7
+URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
 
 def vocabulary_path() -> str:
@@ -65,3 +66,24 @@ def document_packing(spark: SparkSession, folder: str) -> DataFrame:
 def document_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of every document's ids and of the text decoded from them."""
     return bpe.encode_and_decode(read_table(spark, folder, "documents"), vocabulary_path())
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of the documents labelled as good."""
+    trusted = read_table(spark, folder, "labels").filter("quality = 1")
+    return perplexity.judge_quality(read_table(spark, folder, "documents"), trusted)
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as a WARC record, written to sharded archives and read back."""
+    return warc.archive_and_read(read_table(spark, folder, "pages"))
+
+
+def document_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether they are usual for its language and source."""
+    return outliers.judge_texts(read_table(spark, folder, "documents"))
+
+
+def page_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdict on every page's URL."""
+    return url_filter.judge_urls(read_table(spark, folder, "pages"), URL_RULES)
