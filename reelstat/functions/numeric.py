@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Scores are carried as integers in millionths while they are summed.
-SCORE_SCALE = 6
+# Scores are summed as whole numbers of this many decimal places, as many as a double of
+# their size can tell apart. A decimal(38) sum of them has room for 10**20 rows.
+SCORE_SCALE = 15
 
 
 def _col(c: str | Column) -> Column:
@@ -19,8 +20,9 @@ def _col(c: str | Column) -> Column:
 
 
 def to_units(c: str | Column, scale: int = SCORE_SCALE) -> Column:
-    """A decimal-valued double as a whole number of ``10**-scale`` units."""
-    return F.round(_col(c) * F.lit(10**scale)).cast("bigint")
+    """A decimal-valued double below 100,000 as a whole number of ``10**-scale`` units."""
+    exact = _col(c).cast(f"decimal({scale + 5},{scale})")
+    return (exact * F.lit(10**scale).cast(f"decimal({scale + 1},0)")).cast("decimal(38,0)")
 
 
 def round_half_up_ratio(numerator: str | Column, denominator: str | Column, places: int) -> Column:

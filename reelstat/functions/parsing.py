@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted shape of a number after trimming: sign, integer digits, optional dot and digits.
-NUMBER_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:

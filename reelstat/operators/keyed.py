@@ -102,21 +102,24 @@ def lookup_as_of(reads: DataFrame, writes: DataFrame, bucket_seconds: int = 60)
 
     An as-of join without sorting a whole key in one task. Time is cut into buckets:
 
-    * per (key, bucket) the best write (max of struct(seq, value)) is aggregated, and a
-      window over that small table carries the best write of all *earlier* buckets;
+    * per (key, bucket) the largest seq is aggregated, and a window over that small table
+      carries the largest seq of all *earlier* buckets;
     * inside one (key, bucket), reads and writes are merged in time order (writes first at
       equal times) and a running max gives the best write so far;
     * the answer is the larger of the two.
 
+    Only seqs are sorted and carried; the answers' values are fetched by seq at the end.
+    Repeated writes need no removal before that, since a maximum ignores them.
+
     Reads in buckets without writes still get an entry in the bucket table, so the carried
     value is always found by an equi-join. The widest sort is one key's bucket.
     """
     width = bucket_seconds * MICROS_PER_SECOND
-    w = writes.select("key", "seq", "value", F.col("written_at").alias("t")).dropDuplicates(["seq"])
+    w = writes.select("key", "seq", F.col("written_at").alias("t"))
     w = w.withColumn("_b", floor_micros("t", width))
     r = reads.select("request_id", "key", F.col("read_at").alias("t")).withColumn("_b", floor_micros("t", width))
-    best = F.struct(F.col("seq"), F.col("value"))
-    no_write = F.lit(None).cast(w.select(best.alias("_w")).schema[0].dataType)
+    best = F.col("seq")
+    no_write = F.lit(None).cast(w.schema["seq"].dataType)
     buckets = w.select("key", "_b", best.alias("_w")).unionByName(r.select("key", "_b", no_write.alias("_w")))
     per_bucket = buckets.groupBy("key", "_b").agg(F.max("_w").alias("_w"))
     earlier = Window.partitionBy("key").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -126,8 +129,10 @@ def lookup_as_of(reads: DataFrame, writes: DataFrame, bucket_seconds: int = 60)
     )
     so_far = Window.partitionBy("key", "_b").orderBy("t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     local = events.withColumn("_local", F.max("_w").over(so_far)).filter(F.col("_kind") == 1)
-    answered = local.join(carried, ["key", "_b"], "left").withColumn("_v", F.greatest("_local", "_carried"))
-    return answered.select("request_id", "key", F.col("_v.value").alias("value"), F.col("_v.seq").alias("seq"))
+    answered = local.join(carried, ["key", "_b"], "left").select("request_id", "key", F.greatest("_local", "_carried").alias("seq"))
+    used = answered.filter("seq is not null").select("seq").distinct()
+    values = writes.select("seq", "value").join(used, "seq", "left_semi").dropDuplicates(["seq"])
+    return answered.join(values, "seq", "left").select("request_id", "key", "value", "seq")
 
 
 def value_size_profile(writes: DataFrame, large_bytes: int = 1024) -> DataFrame:

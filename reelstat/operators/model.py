@@ -28,13 +28,23 @@ log = logging.getLogger(__name__)
 LABEL = "rating_score"
 
 
+# No name is left out, however many there are.
+WHOLE_VOCABULARY = 2**31 - 1
+
+
+def _names(column: str) -> Column:
+    """Distinct tag names, also without the wide spaces (U+3000) that some exports put around them."""
+    wide = F.transform(tag_parts(column), lambda x: F.btrim(x, F.lit(" \u3000")))
+    return F.array_distinct(F.filter(wide, lambda x: x != ""))
+
+
 def feature_frame(catalog: DataFrame) -> DataFrame:
     """Model inputs derived from a cleaned catalog."""
     return catalog.select(
         "movie_id",
         F.col(LABEL).cast("double").alias(LABEL),
-        tag_parts("genres").alias("genre_parts"),
-        tag_parts("countries").alias("country_parts"),
+        _names("genres").alias("genre_parts"),
+        _names("countries").alias("country_parts"),
         bucket("year").cast("string").alias("decade"),
         F.log1p(F.greatest(F.col("rating_count"), F.lit(0)).cast("double")).alias("log_votes"),
         F.log1p(F.greatest(F.col("collect_count"), F.lit(0)).cast("double")).alias("log_collects"),
@@ -52,8 +62,8 @@ def feature_frame(catalog: DataFrame) -> DataFrame:
 def score_pipeline(regularisation: float = 0.01) -> Pipeline:
     return Pipeline(
         stages=[
-            CountVectorizer(inputCol="genre_parts", outputCol="genre_vec", binary=True, minDF=1.0),
-            CountVectorizer(inputCol="country_parts", outputCol="country_vec", binary=True, minDF=1.0),
+            CountVectorizer(inputCol="genre_parts", outputCol="genre_vec", binary=True, minDF=1.0, vocabSize=WHOLE_VOCABULARY),
+            CountVectorizer(inputCol="country_parts", outputCol="country_vec", binary=True, minDF=1.0, vocabSize=WHOLE_VOCABULARY),
             StringIndexer(inputCol="decade", outputCol="decade_idx", handleInvalid="keep"),
             OneHotEncoder(inputCols=["decade_idx"], outputCols=["decade_vec"], handleInvalid="keep"),
             VectorAssembler(

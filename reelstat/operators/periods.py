@@ -67,14 +67,13 @@ def above_period_mean(
     id_col: str = "movie_id",
     width: int = 10,
     out: str = "decade",
-    broadcast_means: bool = True,
+    broadcast_means: bool = False,
 ) -> DataFrame:
     """The ``n`` rows whose score most exceeds their period's mean.
 
     The mean covers all rows of the period; the vote threshold applies afterwards. The
-    per-period means have one row per period; for a bounded year range that is a handful
-    of rows (at most 16 decades for years 1880-2030), so they are broadcast by default;
-    pass ``broadcast_means=False`` for an unbounded axis and let adaptive execution decide.
+    per-period means have one row per period. Set ``broadcast_means`` only where the range
+    of years is bounded (at most 16 decades for years 1880-2030).
     """
     rows = df.select(*keep, bucket(year_col, width).alias(out), to_units(score_col).alias("_u"))
     means = rows.groupBy(out).agg(F.count(F.lit(1)).alias("_n"), F.sum("_u").alias("_s"))

@@ -183,3 +183,25 @@ def error_breakdown(log: DataFrame) -> DataFrame:
     reqs = unique_requests(log, [RUN, "error"])
     counts = reqs.groupBy(RUN, "error").agg(F.count(F.lit(1)).alias("requests"))
     return counts.withColumn("share", F.col("requests") / F.sum("requests").over(Window.partitionBy(RUN)))
+
+
+def autoscaling(unique: DataFrame) -> DataFrame:
+    """Per run: pods that joined, seconds until the last one did, and requests, failures and
+    mean latency before and after that moment.
+
+    ``unique`` holds each request once. A pod joins at its first answer's finish; a request
+    without a pod got no answer. Without any pod, every request counts as before.
+    """
+    joined = unique.filter(F.col("pod").isNotNull()).groupBy(RUN, "pod").agg(F.min("finished_at").alias("_joined"))
+    pods = joined.groupBy(RUN).agg(F.count(F.lit(1)).alias("pods"), F.max("_joined").alias("_last_join"))
+    before = F.col("_last_join").isNull() | (F.col("finished_at") < F.col("_last_join"))
+    sides = {"before": before, "after": ~before}
+    measures = [F.count_if(side).alias(f"requests_{name}") for name, side in sides.items()]
+    measures += [F.count_if(side & ~is_ok()).alias(f"failed_{name}") for name, side in sides.items()]
+    measures += [F.avg(F.when(side, F.col("duration"))).alias(f"avg_latency_{name}") for name, side in sides.items()]
+    runs = unique.join(pods, RUN, "left").groupBy(RUN).agg(
+        F.coalesce(F.max("pods"), F.lit(0)).alias("pods"), F.max("_last_join").alias("_last_join"), F.min("started_at").alias("_start"), *measures
+    )
+    return runs.withColumn("scale_out_seconds", seconds_between("_last_join", "_start")).select(
+        RUN, "pods", "scale_out_seconds", "requests_before", "requests_after", "failed_before", "failed_after", "avg_latency_before", "avg_latency_after"
+    )

@@ -136,9 +136,11 @@ def scaling_curve(speedups: DataFrame, engine: str = "pyspark") -> DataFrame:
 
 def warm_summary(runs: DataFrame, run: str = "run_id") -> DataFrame:
     """Per configuration: jobs, mean cold (first) run and mean warm run, and their ratio."""
-    once = runs.select(run, "job_id", *CONFIG, "run_number", "seconds").dropDuplicates([run]).filter(F.col("seconds").isNotNull())
-    cold = F.col("run_number") == 1
-    warm = F.col("run_number") >= 2
+    once = runs.select(run, "job_id", *CONFIG, "run_number", "seconds").dropDuplicates([run])
+    # Failed runs have no time; their jobs and configurations still count.
+    timed = F.col("seconds").isNotNull()
+    cold = timed & (F.col("run_number") == 1)
+    warm = timed & (F.col("run_number") >= 2)
     # Per job first, then per configuration: the job count needs no distinct aggregate.
     per_job = once.groupBy(*CONFIG, "job_id").agg(
         F.sum(F.when(cold, F.col("seconds"))).alias("_cs"),

@@ -79,9 +79,9 @@ def run_warm_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def summary_records_of(files: DataFrame) -> DataFrame:
     """Records for the benchmark summary, with the workload (second path segment) and a
-    ``usable`` flag; log files take the text after their last marker."""
+    ``usable`` flag; log files take their last complete result line."""
     body = strip_bom("content")
-    text = F.when(rr.is_json_path("path"), body).otherwise(rr.last_marker_tail(body))
+    text = F.when(rr.is_json_path("path"), body).otherwise(rr.last_text_record(body))
     rec = rr.parse_record(text)
     return files.select(
         "file_id",

@@ -27,7 +27,7 @@ from reelstat.plans.presets import (
     MINIMAL,
     NUMERIC_COLUMNS,
 )
-from reelstat.session import fresh_folder
+from reelstat.session import fresh_folder, write_once
 from reelstat.sources.tables import read_table
 
 RAW = "movies_raw"
@@ -120,10 +120,13 @@ def catalog_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def catalog_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Ids exported more than once, and whether any two copies differ in any catalog field.
 
-    One aggregate per id: copies differ in a column when it mixes null and non-null values
-    or when its min and max differ, which is exact and needs no pairwise comparison.
+    Repeated ids are found on the id column alone; only their rows' text is compared. Copies
+    differ in a column when it mixes null and non-null values or when its min and max
+    differ, which is exact and needs no pairwise comparison.
     """
     raw = raw_catalog(spark, folder).filter(F.col("movie_id").isNotNull())
+    repeated = raw.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("movie_id")
+    raw = raw.join(repeated, "movie_id", "left_semi")
     others = [c for c in CATALOG_COLUMNS if c != "movie_id"]
     aggs = [
         F.count(F.lit(1)).alias("copies"),
@@ -219,7 +222,7 @@ def decade_top3(spark: SparkSession, folder: str) -> DataFrame:
 def above_decade_mean_of(catalog: DataFrame, n: int = 10, min_votes: int = MIN_VOTES) -> DataFrame:
     """The ``n`` movies with enough votes whose score most exceeds their decade's mean."""
     keep = ["movie_id", "title", "year", "rating_score", "rating_count"]
-    return above_period_mean(catalog, n, min_votes, keep)
+    return above_period_mean(catalog, n, min_votes, keep, broadcast_means=True)
 
 
 def above_decade_mean(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,7 +295,8 @@ def rating_prediction(spark: SparkSession, folder: str, out_dir: str | None = No
     """
     out_dir = out_dir or fresh_folder(spark, "rating_prediction")
     columns = ["movie_id", "rating_score", "genres", "countries", "year", "rating_count", "collect_count"]
-    rated = feature_frame(analytic_catalog(spark, folder, columns).filter(F.col("rating_score") > 0))
+    # Written once: every stage of the training reads the features again.
+    rated = write_once(feature_frame(analytic_catalog(spark, folder, columns).filter(F.col("rating_score") > 0)), "rating-features")
     held_out = (F.col("movie_id") % 5) == 0
     predictions, evaluation = fit_and_predict(rated.filter(~held_out), rated.filter(held_out), os.path.join(out_dir, "model"))
     spark.createDataFrame(

@@ -26,15 +26,27 @@ def reads(spark: SparkSession, folder: str) -> DataFrame:
     return K.read_keys(read_table(spark, folder, "kv_reads"))
 
 
-def kv_store_replay(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Final contents of the store: per key, the write with the largest seq."""
     return K.latest_by_key(writes(spark, folder).select("key", "value", "seq"))
 
 
+def kv_store_replay(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the store's final contents once, answer all reads from them, return the contents.
+
+    ``out_dir`` receives the tables ``snapshot`` and ``answers``.
+    """
+    out_dir = out_dir or fresh_folder(spark, "kv_store_replay")
+    snapshot(spark, folder).write.mode("overwrite").parquet(os.path.join(out_dir, "snapshot"))
+    stored = spark.read.parquet(os.path.join(out_dir, "snapshot"))
+    answers = K.lookup(reads(spark, folder).select("request_id", "key"), stored).select("request_id", "key", "value")
+    answers.write.mode("overwrite").parquet(os.path.join(out_dir, "answers"))
+    return stored
+
+
 def kv_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Each read answered from the store's final contents; unknown keys give null."""
-    snap = kv_store_replay(spark, folder)
-    return K.lookup(reads(spark, folder).select("request_id", "key"), snap).select("request_id", "key", "value")
+    return K.lookup(reads(spark, folder).select("request_id", "key"), snapshot(spark, folder)).select("request_id", "key", "value")
 
 
 def kv_lookup_as_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +61,7 @@ def kv_key_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def kv_read_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per web client: reads, reads that found their key, misses and hit rate."""
-    return K.hit_rate(reads(spark, folder).select("client", "key"), kv_store_replay(spark, folder))
+    return K.hit_rate(reads(spark, folder).select("client", "key"), snapshot(spark, folder))
 
 
 def kv_heavy_keys_approx(spark: SparkSession, folder: str) -> DataFrame:

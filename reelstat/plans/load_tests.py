@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstat.operators import requests as Q
-from reelstat.session import fresh_folder
+from reelstat.session import fresh_folder, write_once
 from reelstat.sources.tables import read_table
 
 TABLE = "http_requests"
@@ -121,3 +121,9 @@ def request_reports_job(spark: SparkSession, folder: str, out_dir: str | None =
         report(unique).write.mode("overwrite").parquet(path)
         out[name] = spark.read.parquet(path)
     return out
+
+
+def autoscaling_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: how many pods joined, how long that took, and service before and after."""
+    columns = ["run_id", "pod", "status", "started_at", "finished_at", "duration"]
+    return Q.autoscaling(write_once(Q.unique_requests(_log(spark, folder), columns), "unique-requests"))

@@ -1,15 +1,13 @@
 -- Per workload (second path segment): pandas and Spark mean times, speedups, the
 -- 1-to-2-executor speedup, the clamped parallel fraction and Amdahl's prediction. Log files
--- use the text after the last marker on the last marker line, up to that line's last '}'.
+-- use their last complete result line.
 WITH d AS (
   SELECT path, regexp_replace(content, '^\x{FEFF}', '') AS body, split_part(path, '/', 2) AS workload FROM result_files
 ),
 r AS (
   SELECT workload,
          CASE WHEN lower(path) LIKE '%.json' THEN body
-              ELSE regexp_extract(
-                     regexp_extract(list_filter(string_split(body, chr(10)), lambda x: x LIKE '%A3_RESULT_JSON=%')[-1], '.*A3_RESULT_JSON=(.*)', 1),
-                     '^(.*\})', 1) END AS rec
+              ELSE regexp_extract_all(body, 'A3_RESULT_JSON=(\{[^\n]*\})', 1)[-1] END AS rec
   FROM d
 ),
 recs AS (

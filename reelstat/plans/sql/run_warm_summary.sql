@@ -1,5 +1,5 @@
--- Per configuration over unique runs with a time: jobs, mean cold and warm seconds, ratio.
-WITH r AS (SELECT DISTINCT * FROM bench_runs WHERE seconds IS NOT NULL)
+-- Per configuration over unique runs, failed ones included: jobs, mean cold and warm seconds, ratio.
+WITH r AS (SELECT DISTINCT * FROM bench_runs)
 SELECT workload, engine, executors, CAST(count(DISTINCT job_id) AS BIGINT) AS jobs,
        avg(seconds) FILTER (WHERE run_number = 1) AS cold_seconds,
        avg(seconds) FILTER (WHERE run_number >= 2) AS warm_seconds,

@@ -40,21 +40,19 @@ def last_text_record(content: str | Column) -> Column:
     return F.try_element_at(found, F.lit(-1))
 
 
-def last_marker_tail(content: str | Column) -> Column:
-    """Text after the last marker in the text, cut at that line's last '}'; null if none."""
-    tails = F.regexp_extract_all(strip_bom(content), F.lit(r"A3_RESULT_JSON=((?:(?!A3_RESULT_JSON=)[^\n])*)"), 1)
-    tail = F.try_element_at(tails, F.lit(-1))
-    cut = F.regexp_extract(tail, r"^([^\n]*\})", 1)
-    return F.when(cut != "", cut)
-
-
 # JSON as specified: no single-quoted strings, no NaN or Infinity literals.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_json_object(text: str | Column) -> Column:
-    as_map = F.from_json(_col(text), "map<string,string>", STRICT_JSON)
-    return F.coalesce(as_map.isNotNull(), F.lit(False))
+    """Whether the whole text is one JSON object.
+
+    The parser stops after the first complete value and ignores what follows. Read as the
+    first of two array elements, an object with anything after it no longer parses.
+    """
+    padded = F.concat(F.lit("["), _col(text), F.lit(',{"end":"1"}]'))
+    both = F.from_json(padded, "array<map<string,string>>", STRICT_JSON)
+    return F.coalesce((F.size(both) == 2) & F.get(both, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def parse_record(text: str | Column) -> Column:

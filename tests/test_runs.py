@@ -102,7 +102,7 @@ def test_genre_benchmark_run_record(spark, sf, tmp_path):
 
 def test_benchmark_summary_writes_and_skips(spark, sf, tmp_path):
     out = benchmarks.benchmark_summary(spark, sf, str(tmp_path))
-    assert out.count() == spark.read.parquet(f"{sf}/result_files.parquet").select(F.split("path", "/").getItem(1)).distinct().count() or out.count() > 0
+    assert out.count() == spark.read.parquet(f"{sf}/result_files.parquet").select(F.split("path", "/").getItem(1)).distinct().count()
     assert (tmp_path / "skipped").exists()
 
 

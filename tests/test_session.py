@@ -17,7 +17,7 @@ def test_fresh_folders_are_new_and_not_created(spark):
     b = session.fresh_folder(spark, "job")
     assert a != b
     assert not session.path_exists(spark, a)
-    assert a.startswith(session.checkpoint_root(spark).replace("file:", ""))
+    assert a.startswith(session.checkpoint_root(spark))
 
 
 def test_list_subfolders_of_missing_path_is_empty(spark, tmp_path):
