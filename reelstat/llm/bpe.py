@@ -205,10 +205,14 @@ def worker_encoder(vocabulary: Broadcast, lexicon: str | None = None) -> Encoder
 
 
 def frequent_words(docs: DataFrame, text: str = "text", count: int = 50_000) -> list[str]:
-    """The ``count`` most frequent words over all texts, where words lie between spaces."""
-    words = docs.select(F.explode(F.split(F.col(text), " ", -1)).alias("word")).filter("word != ''")
+    """Words, between spaces, that each fill at least one ``count``-th of all texts.
+
+    There can be at most ``count`` such words, so the result has a bound at any size.
+    """
+    size = docs.agg(F.sum(F.length(text) + 1)).first()[0] or 0
+    words = docs.select(F.explode(F.split(F.col(text), " ", -1)).alias("word")).filter("word != '' and length(word) <= 64")
     times = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return [r.word for r in times.filter("n > 1 and length(word) <= 64").orderBy(F.desc("n"), "word").limit(count).collect()]
+    return [r.word for r in times.filter(F.col("n") * (F.length("word") + 1) * count >= size).select("word").collect()]
 
 
 def build_lexicon(spark, words: list[str], vocabulary_path: str) -> str:
