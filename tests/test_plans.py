@@ -50,7 +50,7 @@ def test_no_pairwise_or_row_python(spark, data_root, plan_fn):
     [
         (catalog.analytic_catalog, "partial_min"),
         (catalog.genre_stats, "partial_count"),
-        (kv_store.kv_store_replay, "partial_max"),
+        (kv_store.snapshot, "partial_max"),
         (text.word_count, "partial_count"),
         (load_tests.load_test_report, "partial_count"),
     ],
