@@ -10,6 +10,7 @@ import json
 import logging
 import os
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from reelstat.operators import runs as R
 from reelstat.plans import catalog
 from reelstat.session import executor_count, fresh_folder
 from reelstat.sources import run_records as rr
+from reelstat.sources.files import read_documents
 from reelstat.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -36,14 +38,14 @@ def result_json_scan(spark: SparkSession, folder: str) -> DataFrame:
     return R.finish_records(docs, ["file_id"])
 
 
-def run_records_of(files: DataFrame) -> DataFrame:
+def run_records_of(files: DataFrame, keep: Sequence[str] = ("file_id", "job_id")) -> DataFrame:
     """Parsed records of result files: JSON documents whole, log files by their last result
     line. Files without a parsable record give no row."""
     body = strip_bom("content")
     text = F.when(rr.is_json_path("path"), body).otherwise(rr.last_text_record(body))
     source = F.when(rr.is_json_path("path"), F.lit("json")).otherwise(F.lit("log"))
-    parsed = files.select("file_id", "job_id", source.alias("source"), rr.parse_record(text).alias("_r"))
-    return parsed.filter(F.col("_r").isNotNull()).select("file_id", "job_id", "source", *rr.record_columns("_r"))
+    parsed = files.select(*keep, source.alias("source"), rr.parse_record(text).alias("_r"))
+    return parsed.filter(F.col("_r").isNotNull()).select(*keep, "source", *rr.record_columns("_r"))
 
 
 def run_records_union(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +54,42 @@ def run_records_union(spark: SparkSession, folder: str) -> DataFrame:
     return run_records_of(files)
 
 
+def run_records_at(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Run records of the JSON documents and log files at ``paths``, with each file's path."""
+    return run_records_of(read_documents(spark, paths), keep=("path",))
+
+
+def job_records_of(lines: DataFrame, files: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per job of any of the three tables: its measured runs and its latest run record.
+
+    A record comes from the job's last result line or from a result file. At equal times
+    files go before driver logs, then larger file ids. A job that left none has a null
+    ``source``.
+    """
+    rank = lambda at, file_id, source: F.struct(at.alias("at"), file_id.isNotNull().alias("from_file"), file_id.alias("file_id"), source.alias("source"), *rr.RECORD_FIELDS)
+    results = lines.select("job_id", "line_no", "logged_at", rr.line_record("line").alias("text"))
+    found = F.when(F.col("text").isNotNull(), F.col("line_no"))
+    logged = results.groupBy("job_id").agg(F.max_by(F.struct("text", "logged_at"), found).alias("last"))
+    logged = logged.select("job_id", "last.logged_at", rr.parse_record("last.text").alias("r"))
+    logged = logged.select("job_id", "logged_at", F.col("r").isNotNull().alias("parsed"), *rr.record_columns("r"))
+    from_logs = F.when(F.col("parsed"), rank(F.col("logged_at"), F.lit(None).cast("bigint"), F.lit("driver_log")))
+    from_files = rank(F.col("written_at"), F.col("file_id"), F.col("source"))
+    no_run = F.lit(None).cast("bigint").alias("run_id")
+
+    records = logged.select("job_id", no_run, from_logs.alias("record"))
+    stored = run_records_of(files, keep=("file_id", "job_id", "written_at")).select("job_id", no_run, from_files.alias("record"))
+    others = files.select("job_id", no_run).unionByName(runs.select("job_id", "run_id"))
+    every = records.unionByName(stored).unionByName(others, allowMissingColumns=True).filter("job_id is not null")
+    jobs = every.groupBy("job_id").agg(F.count_distinct("run_id").alias("measured_runs"), F.max("record").alias("r"))
+    return jobs.select("job_id", "measured_runs", "r.source", *rr.record_columns("r"))
+
+
+def benchmark_job_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Each benchmark job's latest run record from driver logs and result files together."""
+    lines = read_table(spark, folder, "job_logs")
+    return job_records_of(lines, read_table(spark, folder, "result_files"), read_table(spark, folder, "bench_runs"))
+
+
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per benchmark job: run count, timings in run order, their mean and the last run's rows."""
     return R.summarize_runs(read_table(spark, folder, "bench_runs"))

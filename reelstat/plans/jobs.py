@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions.timefn import utc_date
@@ -19,7 +20,7 @@ from reelstat.operators import cleaning, profiling
 from reelstat.operators.periods import bucket
 from reelstat.plans import catalog
 from reelstat.plans.presets import ANALYTIC, CATALOG_COLUMNS, NUMERIC_COLUMNS
-from reelstat.session import fresh_folder, list_subfolders
+from reelstat.session import fresh_folder, list_subfolders, path_exists
 
 log = logging.getLogger(__name__)
 
@@ -69,9 +70,13 @@ def catalog_analysis_job(spark: SparkSession, folder: str, out_dir: str | None =
     The cleaned catalog is written once and registered as the temporary view ``catalog``;
     every analysis reads that table instead of repeating the scan and dedupe.
     """
-    out_dir = out_dir or fresh_folder(spark, "catalog_analysis_job")
+    return write_analyses(spark, catalog.analytic_catalog(spark, folder), out_dir or fresh_folder(spark, "catalog_analysis_job"))
+
+
+def write_analyses(spark: SparkSession, cleaned: DataFrame, out_dir: str) -> DataFrame:
+    """Write a cleaned catalog and the five analyses of it; return the catalog as written."""
     table_path = os.path.join(out_dir, "catalog")
-    _write(catalog.analytic_catalog(spark, folder), table_path)
+    _write(cleaned, table_path)
     shared = spark.read.parquet(table_path)
     shared.createOrReplaceTempView(SHARED_VIEW)
     log.info("cleaned catalog rows: %d", shared.count())
@@ -131,37 +136,29 @@ def upsert(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return merged.select("movie_id", *[F.col(f"_w.{c}").alias(c) for c in ("loaded_at", "src_row", *rest)])
 
 
-def merge_daily_batches(loads: DataFrame, batches_dir: str) -> None:
-    """Merge each UTC load day's rows by movie_id on their own and store every day as its
-    own partition ``load_day=<date>``.
+def merge_version(spark: SparkSession, table_dir: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+    """Write ``merge(current table or None)`` as the next version ``v=<n>`` and return it.
 
-    Dynamic partition overwrite replaces exactly the days present in ``loads``, so rerunning
-    a batch rewrites only its own folder and leaves the others as they are.
+    A version counts once its write has finished, so a run that stopped part way is
+    replaced by the next one.
     """
-    by_day = loads.withColumn("load_day", utc_date("loaded_at"))
-    rest = [c for c in UPSERT_COLUMNS if c not in ("movie_id", "loaded_at")]
-    best = by_day.groupBy("load_day", "movie_id").agg(F.max(F.struct("loaded_at", "src_row", *rest)).alias("_w"))
-    winners = best.select("load_day", "movie_id", *[F.col(f"_w.{c}").alias(c) for c in ("loaded_at", "src_row", *rest)])
-    winners.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_day").parquet(batches_dir)
+    names = [v for v in list_subfolders(spark, table_dir) if v.startswith("v=")]
+    done = [int(v.split("=", 1)[1]) for v in names if path_exists(spark, os.path.join(table_dir, v, "_SUCCESS"))]
+    newest = max(done, default=0)
+    current = spark.read.parquet(os.path.join(table_dir, f"v={newest}")) if newest else None
+    written = os.path.join(table_dir, f"v={newest + 1}")
+    _write(merge(current), written)
+    return spark.read.parquet(written)
 
 
 def upsert_batches(spark: SparkSession, raw: DataFrame, table_dir: str) -> DataFrame:
-    """Apply the raw rows as daily (UTC) batches and write the resulting table version.
+    """Merge the raw rows of one or more load days into the table by movie_id.
 
-    Each batch is merged by movie_id into its day folder, then all day folders are merged by
-    movie_id into table version ``v=<n>`` (the newest version is the table). The merge keeps
-    the latest load and is associative, commutative and idempotent, so applying the batches
-    in date order, all at once or with reruns gives the same table; the work is one pass
-    over the loads instead of one table rewrite per day.
+    Only the rows given and the current table are read. The merge keeps the latest load and
+    is associative, commutative and idempotent, so applying the days in date order, all at
+    once or again gives the same table.
     """
-    batches_dir = os.path.join(table_dir, "batches")
-    merge_daily_batches(valid_loads(raw), batches_dir)
-    versions = [int(v.split("=", 1)[1]) for v in list_subfolders(spark, table_dir) if v.startswith("v=")]
-    current_version = max(versions, default=0)
-    current = spark.read.parquet(os.path.join(table_dir, f"v={current_version}")) if current_version else None
-    merged = upsert(current, spark.read.parquet(batches_dir).drop("load_day"))
-    _write(merged, os.path.join(table_dir, f"v={current_version + 1}"))
-    return spark.read.parquet(os.path.join(table_dir, f"v={current_version + 1}"))
+    return merge_version(spark, table_dir, lambda current: upsert(current, valid_loads(raw)))
 
 
 def catalog_upsert(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
@@ -171,6 +168,35 @@ def catalog_upsert(spark: SparkSession, folder: str, table_dir: str | None = Non
     return final.select(*UPSERT_COLUMNS)
 
 
+def version_starts(current: DataFrame | None, loads: DataFrame) -> DataFrame:
+    """The loads that changed a movie, in order of arrival: its first, and each that differs
+    from the one before it in any column.
+
+    Loads that changed nothing are not kept. Merging them again adds nothing, so a load day
+    can be merged twice; days are merged in date order.
+    """
+    rows = loads if current is None else current.unionByName(loads)
+    arrival = Window.partitionBy("movie_id").orderBy("loaded_at", "src_row")
+    values = F.struct(*[c for c in CATALOG_COLUMNS if c != "movie_id"])
+    compared = rows.withColumn("_same", values.eqNullSafe(F.lag(values).over(arrival)))
+    return compared.filter(~F.col("_same")).drop("_same")
+
+
+def catalog_version_history(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """Every version of each movie across the catalog loads, with the time it held."""
+    table_dir = table_dir or fresh_folder(spark, "catalog_version_history")
+    loads = valid_loads(catalog.raw_catalog(spark, folder))
+    starts = merge_version(spark, table_dir, lambda current: version_starts(current, loads))
+    arrival = Window.partitionBy("movie_id").orderBy("loaded_at", "src_row")
+    return starts.select(
+        "movie_id",
+        F.row_number().over(arrival).alias("version"),
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(arrival).alias("valid_to"),
+        *[c for c in CATALOG_COLUMNS if c != "movie_id"],
+    )
+
+
 def catalog_daily_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC load day: raw rows, rows passing analytic validation, distinct valid movies
     and movies loaded validly for the first time that day (to watch the daily batches).

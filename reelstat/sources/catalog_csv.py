@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -33,11 +34,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _UNQUOTED = r"(?:[^,\r\n]|\r(?!\n))*"
 _FIELD = re.compile(r'"((?:[^"]|"")*)(?:"|\Z)(' + _UNQUOTED + r")|(" + _UNQUOTED + r")", re.S)
 
-SCAN_SCHEMA = (
-    "file_id bigint, record_no bigint, "
-    + ", ".join(f"{c} string" for c in CATALOG_COLUMNS)
-    + ", malformed boolean"
-)
+RECORDS_PER_FRAME = 10_000
 
 
 def split_records(text: str) -> Iterator[list[str | None]]:
@@ -71,27 +68,35 @@ def split_records(text: str) -> Iterator[list[str | None]]:
             return
 
 
-def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _file_parser(columns: Sequence[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Parser that builds only ``columns`` and holds the records of one part of one file."""
     width = len(CATALOG_COLUMNS)
-    for batch in batches:
-        out: list[tuple] = []
-        for file_id, content in zip(batch["file_id"], batch["content"]):
-            records = split_records(content or "")
-            next(records, None)  # header
-            for number, fields in enumerate(records, start=1):
-                malformed = len(fields) != width
-                cells = (fields + [None] * width)[:width]
-                out.append((file_id, number, *cells, malformed))
-        yield pd.DataFrame(out, columns=["file_id", "record_no", *CATALOG_COLUMNS, "malformed"])
-
-
-def scan_catalog_files(files: DataFrame) -> DataFrame:
+    places = [CATALOG_COLUMNS.index(c) for c in columns]
+    names = ["file_id", "record_no", *columns, "malformed"]
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file_id, content in zip(batch["file_id"], batch["content"]):
+                records = split_records(content or "")
+                next(records, None)  # header
+                rows = (
+                    (file_id, number, *[fields[i] if i < len(fields) else None for i in places], len(fields) != width)
+                    for number, fields in enumerate(records, start=1)
+                )
+                while part := list(islice(rows, RECORDS_PER_FRAME)):
+                    yield pd.DataFrame(part, columns=names)
+
+    return parse
+
+
+def scan_catalog_files(files: DataFrame, columns: Sequence[str] = CATALOG_COLUMNS) -> DataFrame:
     """One text row per data record of each file; see the module docstring for the rules."""
-    return files.select("file_id", "content").mapInPandas(_parse_files, SCAN_SCHEMA)
+    schema = ", ".join(["file_id bigint", "record_no bigint", *[f"{c} string" for c in columns], "malformed boolean"])
+    return files.select("file_id", "content").mapInPandas(_file_parser(columns), schema)
 
 
-def scan_catalog_columns(files: DataFrame, columns: tuple[str, ...] = ("movie_id", "rating_score", "genres")) -> DataFrame:
-    return scan_catalog_files(files).select("file_id", "record_no", *columns)
+def scan_catalog_columns(files: DataFrame, columns: Sequence[str] = ("movie_id", "rating_score", "genres")) -> DataFrame:
+    return scan_catalog_files(files, columns).drop("malformed")
 
 
 def source_date(path_col: str = "path") -> F.Column:

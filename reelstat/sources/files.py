@@ -62,6 +62,21 @@ def read_run_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     return spark.read.schema(rr.RUN_RECORD_SCHEMA).options(multiLine="true", **rr.STRICT_JSON).json(paths)
 
 
+def read_documents(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Whole text files, one per row: ``file_id, path, content, exported_at``.
+
+    The id is a hash of the path, so it stays the same in whatever order files are listed;
+    ``exported_at`` is the file's modification time.
+    """
+    files = spark.read.format("binaryFile").load(paths)
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        "path",
+        F.col("content").cast("string").alias("content"),
+        F.col("modificationTime").alias("exported_at"),
+    )
+
+
 def write_json(df: DataFrame, path: str) -> None:
     """Write records as UTF-8 JSON lines, non-ASCII text kept, replacing earlier output."""
     df.write.mode("overwrite").option("encoding", "UTF-8").json(path)

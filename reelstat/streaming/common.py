@@ -8,8 +8,10 @@ failure overwrites exactly its own output and nothing is written twice.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelstat.session import list_subfolders
@@ -52,12 +54,12 @@ def read_batches(spark: SparkSession, table_dir: str, before: int | None = None)
     return spark.read.parquet(*[batch_folder(table_dir, b) for b in ids])
 
 
-def latest_batch(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    """The newest batch folder (with id < ``before`` when given), or None."""
-    ids = [b for b in batch_ids(spark, table_dir) if before is None or b < before]
-    if not ids:
-        return None
-    return spark.read.parquet(batch_folder(table_dir, max(ids)))
+def newest_rows(spark: SparkSession, table_dir: str, keys: Sequence[str]) -> DataFrame:
+    """Per key, the row of the newest micro-batch that wrote it (one row per key and batch)."""
+    table = spark.read.parquet(table_dir)
+    rest = [c for c in table.columns if c not in (*keys, "batch")]
+    newest = table.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch").alias("_row"))
+    return newest.select(*keys, "_row.*")
 
 
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:

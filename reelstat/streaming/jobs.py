@@ -10,25 +10,18 @@ the batch job's result.
 from __future__ import annotations
 
 import os
-import sys
 from collections.abc import Callable
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from reelstat.functions.timefn import MICROS_PER_MINUTE, micros, seconds_between, utc_minute
 from reelstat.operators import cleaning, keyed
 from reelstat.operators.requests import is_ok
 from reelstat.operators.runs import finish_records
-from reelstat.plans.presets import ANALYTIC, CATALOG_COLUMNS
+from reelstat.plans.presets import ANALYTIC
 from reelstat.sources import run_records as rr
-from reelstat.streaming.common import latest_batch, parquet_stream, read_batches, run_available, write_batch
-
-# Functions of this module run inside Python workers; ship them by value so executors need
-# no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from reelstat.streaming.common import newest_rows, parquet_stream, read_batches, run_available, write_batch
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -47,47 +40,26 @@ def _start(stream: DataFrame, fn: BatchFn, checkpoint: str, mode: str = "append"
 # ---------------------------------------------------------------- catalog rows
 
 
-def _first_unseen(key, batches, state):
-    """Emit the earliest-arriving row of a movie the first time the movie is seen."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        candidate = pdf.loc[[pdf["src_row"].idxmin()]]
-        if best is None or candidate["src_row"].iloc[0] < best["src_row"].iloc[0]:
-            best = candidate
-    state.update((True,))
-    yield best[list(CATALOG_COLUMNS)]
-
-
 def stream_clean_catalog(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Clean raw catalog rows as they arrive, emitting each movie once.
 
-    Rows are validated and typed with the analytic rules (JVM expressions), then grouped by
-    movie_id in a stateful operator: a movie not seen before emits its earliest valid row of
-    the micro-batch and is marked as emitted in the checkpointed state store, so each batch
-    only touches its own movies, and a restart neither repeats nor loses one. Files are
-    expected in arrival (``src_row``) order. Output goes to an exactly-once Parquet sink.
+    Each micro-batch is cleaned like the whole catalog and loses the movies that earlier
+    batches emitted, of which only the ids are read. A replayed batch compares with the
+    batches before it and overwrites its own folder, so a restart neither repeats nor loses
+    a movie. Files are expected in arrival (``src_row``) order.
     """
     rows_dir = os.path.join(out_dir, "rows")
-    stream = parquet_stream(spark, source, max_files_per_trigger)
-    valid = cleaning.classify(stream, ANALYTIC).filter(F.col(cleaning.REASON).isNull()).drop(cleaning.REASON)
-    schema = cleaning.clean(spark.read.parquet(source).limit(0), ANALYTIC).schema
-    emitted = valid.select("src_row", *CATALOG_COLUMNS).groupBy("movie_id").applyInPandasWithState(
-        _first_unseen, schema, "emitted boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    query = (
-        emitted.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", rows_dir)
-        .option("checkpointLocation", os.path.join(out_dir, "_checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_available(query)
-    return spark.read.schema(schema).parquet(rows_dir)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        fresh = cleaning.clean(batch, ANALYTIC)
+        emitted = read_batches(batch.sparkSession, rows_dir, before=batch_id)
+        if emitted is not None:
+            seen = emitted.select(F.col("movie_id").alias("seen_id"))
+            fresh = fresh.join(seen, F.col("movie_id").eqNullSafe(F.col("seen_id")), "left_anti")
+        write_batch(fresh, rows_dir, batch_id)
+
+    _start(parquet_stream(spark, source, max_files_per_trigger), process, os.path.join(out_dir, "_checkpoint"))
+    return read_batches(spark, rows_dir)
 
 
 # ---------------------------------------------------------------- driver logs
@@ -97,8 +69,8 @@ def stream_run_log_extract(spark: SparkSession, source: str, out_dir: str, max_f
     """Keep each job's latest result record (largest line_no) while log lines arrive.
 
     A streaming aggregate per job holds ``max(struct(line_no, record))`` and whether any
-    result line was seen; both ignore repeated lines and arrival order. The complete result
-    is written per micro-batch and the newest version is the answer.
+    result line was seen; both ignore repeated lines and arrival order. Each micro-batch writes
+    the jobs it touched, and the newest row of a job is the answer.
     """
     result_dir = os.path.join(out_dir, "records")
     lines = parquet_stream(spark, source, max_files_per_trigger)
@@ -111,8 +83,8 @@ def stream_run_log_extract(spark: SparkSession, source: str, out_dir: str, max_f
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("job_id", "found", F.col("_best.rec").alias("_rec")), result_dir, batch_id)
 
-    _start(per_job, process, os.path.join(out_dir, "_checkpoint"), mode="complete")
-    return finish_records(latest_batch(spark, result_dir), ["job_id", "found"])
+    _start(per_job, process, os.path.join(out_dir, "_checkpoint"), mode="update")
+    return finish_records(newest_rows(spark, result_dir, ["job_id"]), ["job_id", "found"])
 
 
 # ---------------------------------------------------------------- request outcomes
@@ -155,8 +127,8 @@ def stream_request_summary(
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, result_dir, batch_id)
 
-    _start(totals, process, os.path.join(out_dir, "_checkpoint"), mode="complete")
-    t = latest_batch(spark, result_dir)
+    _start(totals, process, os.path.join(out_dir, "_checkpoint"), mode="update")
+    t = newest_rows(spark, result_dir, ["run_id"])
     elapsed = seconds_between("_last", "_first")
     return t.select(
         "run_id",
@@ -201,8 +173,8 @@ def stream_minute_windows(
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, result_dir, batch_id)
 
-    _start(windows, process, os.path.join(out_dir, "_checkpoint"), mode="complete")
-    return latest_batch(spark, result_dir)
+    _start(windows, process, os.path.join(out_dir, "_checkpoint"), mode="update")
+    return newest_rows(spark, result_dir, ["run_id", "window_start"])
 
 
 # ---------------------------------------------------------------- key-value writes

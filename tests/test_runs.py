@@ -183,3 +183,24 @@ def test_outlier_jobs_brute_force(spark, sf):
                 clear_out.add(job)
     assert clear_in <= got and not (got & clear_out)
     assert got
+
+
+def test_latest_record_of_each_job(spark, tmp_path):
+    # Made-up records: job 1 has a file at the time of its log line, job 2 only a cut-off
+    # log record, job 3 only an older file, job 4 only measured runs.
+    record = lambda rows: '{"engine":"pyspark","executors":1,"runs_seconds":[2.0,1.0],"average_seconds":1.5,"result_rows":%d}' % rows
+    lines = [(1, 1, "A3_RESULT_JSON=" + record(10), "2026-01-02"), (2, 1, "A3_RESULT_JSON={cut}", "2026-01-02"), (3, 1, "A3_RESULT_JSON=" + record(30), "2026-01-02")]
+    files = [(5, 1, "r/a.json", record(11), "2026-01-02"), (6, 1, "r/b.JSON", record(12), "2026-01-02"), (7, 3, "l/c.log", "A3_RESULT_JSON=" + record(31), "2026-01-01"), (8, None, "r/d.json", record(1), "2026-01-03")]
+    log = spark.createDataFrame(lines, "job_id bigint, line_no bigint, line string, logged_at string")
+    stored = spark.createDataFrame(files, "file_id bigint, job_id bigint, path string, content string, written_at string")
+    runs = spark.createDataFrame([(1, 100), (1, 100), (1, 101), (4, 102)], "job_id bigint, run_id bigint")
+    got = {r.job_id: (r.measured_runs, r.source, r.result_rows) for r in benchmarks.job_records_of(log, stored, runs).collect()}
+    assert got == {1: (2, "json", 12), 2: (0, None, None), 3: (0, "driver_log", 30), 4: (1, None, None)}
+
+
+def test_run_records_from_json_and_log_paths(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"engine":"pandas","result_rows":7}')
+    (tmp_path / "b.log").write_text('start\nA3_RESULT_JSON={"engine":"pyspark","result_rows":8}\nend\n')
+    (tmp_path / "c.log").write_text("no result\n")
+    got = benchmarks.run_records_at(spark, str(tmp_path)).collect()
+    assert sorted((r.path.rsplit("/", 1)[1], r.source, r.engine, r.result_rows) for r in got) == [("a.json", "json", "pandas", 7), ("b.log", "log", "pyspark", 8)]
