@@ -1,161 +1,179 @@
 """Quality classification by perplexity under a model of trusted text.
 
-Per language, an interpolated modified Kneser-Ney model over characters is trained on all
-trusted text. Characters are reduced to 64 symbols, so four-symbol strings are at most
-``64 ** 4`` per language whatever the corpus. Counts are summed in Spark; the count tables,
-sharded by their strings, are joined order by order into discounted probabilities. A
-document whose perplexity exceeds a high quantile of the trusted documents' in its language
-is rejected.
+An interpolated modified Kneser-Ney model over the bytes of all trusted text gives every
+document a perplexity. A document whose perplexity exceeds a high quantile of the trusted
+documents' in its language is rejected.
+
+The count tables grow with the trusted text and stay distributed. The probability of a byte
+after its context is a product of weights of the strings that end there, so one join is
+enough: documents are gathered into blocks, each block asks for its distinct strings once,
+and the weights that the join finds come back to the block.
 
 Defined cases: null and empty texts have no perplexity and are rejected. A document whose
-language is null or has no trusted text is judged by the language that predicts it best.
-Without any trusted text there is no perplexity, and only empty texts are rejected.
+language is null or has no trusted text is held to the loosest threshold of any language.
+Without any trusted text every byte is equally likely, and only empty texts are rejected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.session import write_once
 
-ORDER, BITS = 4, 6
-SYMBOLS = 1 << BITS
-
-# 0 other control, 1-26 small letters, 27 capital, 28 space, 29 line break, 30 digit,
-# 31-43 punctuation, 44-63 bytes of characters beyond ASCII.
-_SYMBOL = np.zeros(256, np.int64)
-_SYMBOL[97:123] = np.arange(1, 27)
-_SYMBOL[65:91] = 27
-_SYMBOL[[32, 10]] = 28, 29
-_SYMBOL[48:58] = 30
-_SYMBOL[list(b".,!?'\"-():;")] = np.arange(31, 42)
-_SYMBOL[list(b"#*$%&|<>@~^_=+")] = 42
-_SYMBOL[list(b"/\\[]{}`")] = 43
-_SYMBOL[128:] = 44 + np.arange(128) % 20
-
-
-def strings(text: str) -> np.ndarray:
-    """Codes of the four-symbol string that ends at each byte, line breaks standing before the text."""
-    own = np.concatenate([np.full(ORDER - 1, 29), _SYMBOL[np.frombuffer(text.encode(), np.uint8)]])
+ORDER = 5
+SLICE_BYTES = 8 << 20
+BLOCK_BYTES = 64 << 20
+START = b"\n" * (ORDER - 1)
+
+
+def slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Non-empty texts, some megabytes at a time: ``(strings, lengths)``, where ``strings`` has
+    the code of the five-byte string that ends at each byte. Line breaks stand before a text."""
+    some, size = [], 0
+    for text in texts.cast(pa.binary()):
+        some.append(text.as_py())
+        size += len(some[-1])
+        if size >= SLICE_BYTES:
+            yield _strings(some)
+            some, size = [], 0
+    if some:
+        yield _strings(some)
+
+
+def _strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    lengths = np.array([len(t) for t in texts])
+    own = np.frombuffer(START + START.join(texts), np.uint8)
     code = np.zeros(len(own) - ORDER + 1, np.int64)
     for i in range(ORDER):
-        code = code << BITS | own[i : i + len(code)]
-    return code
+        code = code << 8 | own[i : i + len(code)]
+    starts = np.cumsum(lengths[:-1]) + np.arange(len(texts) - 1) * len(START)
+    between = (starts[:, None] + np.arange(len(START))).ravel()
+    return np.delete(code, between), lengths
+
+
+def shorter(code, size: int):
+    """Key of the last ``size`` bytes of each string; a leading one tells the sizes apart."""
+    return code & ((1 << 8 * size) - 1) | 1 << 8 * size
 
 
 def _count_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        groups: dict[str, np.ndarray] = {}
-        for language, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            if language not in groups:
-                groups[language] = np.zeros(SYMBOLS**ORDER, np.int32)
-            codes, times = np.unique(strings(text.as_py()), return_counts=True)
-            groups[language][codes] += times.astype(np.int32)
-        for language, counts in groups.items():
-            found = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array([language] * len(found), pa.string()), pa.array(found), pa.array(counts[found].astype(np.int64))], ["language", "gram", "n"])
-
-
-def _discounts(counts: DataFrame) -> DataFrame:
-    """Per language, what is taken from counts of one, two and more (Chen and Goodman)."""
-    times = counts.groupBy("language").agg(*[F.greatest(F.count_if(F.col("n") == k), F.lit(1)).alias(f"t{k}") for k in (1, 2, 3, 4)])
-    base = F.col("t1") / (F.col("t1") + 2 * F.col("t2"))
-    limited = lambda k: F.greatest(F.lit(0.05), F.least(F.lit(k - 0.05), k - (k + 1) * base * F.col(f"t{k + 1}") / F.col(f"t{k}")))
-    return times.select("language", *[limited(k).alias(f"d{k}") for k in (1, 2, 3)])
-
-
-def kneser_ney(counts: DataFrame) -> list[tuple[DataFrame, DataFrame]]:
-    """Per order from one symbol up: probabilities (``language, gram, p``) of seen strings and
-    the share (``language, context, back``) that each context leaves to the next lower order.
-
-    Below the highest order, a string counts as often as different symbols precede it.
+        for code, _ in slices(batch.column(0)):
+            place, found = pd.factorize(code)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.bincount(place))], ["gram", "n"])
+
+
+def _cut(level: DataFrame) -> Column:
+    """What is taken from counts of one, two and more (Chen and Goodman)."""
+    t = [max(1, n) for n in level.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first()]
+    base = t[0] / (t[0] + 2 * t[1])
+    one, two, more = (max(0.05, min(k - 0.05, k - (k + 1) * base * t[k] / t[k - 1])) for k in (1, 2, 3))
+    return F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
+
+
+def _key(gram: str, size: int) -> Column:
+    return F.col(gram).bitwiseOR(F.lit(1 << 8 * size)).alias("key")
+
+
+def kneser_ney(counts: DataFrame) -> DataFrame:
+    """``key, gain, back`` per string of up to five bytes, in bits.
+
+    ``back`` is the share that the string, as a context, leaves to shorter contexts. ``gain``
+    is what having seen the string adds to the probability that shorter ones give its last
+    byte. Below the highest order, a string counts as often as different bytes precede it.
     """
     levels = [counts]
     for size in range(ORDER - 1, 0, -1):
-        shorter = F.col("gram").bitwiseAND(F.lit((1 << BITS * size) - 1))
-        levels.append(write_once(levels[-1].groupBy("language", shorter.alias("gram")).agg(F.count(F.lit(1)).alias("n")), "continuations"))
-    out: list[tuple[DataFrame, DataFrame]] = []
+        suffix = F.col("gram").bitwiseAND(F.lit((1 << 8 * size) - 1)).alias("gram")
+        levels.append(write_once(levels[-1].groupBy(suffix).agg(F.count(F.lit(1)).alias("n")), "continuations"))
+    weights, lower = [], None
     for size, level in enumerate(reversed(levels), start=1):
-        cut = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-        cutted = level.join(_discounts(level), "language").withColumn("context", F.shiftright("gram", BITS)).withColumn("cut", cut)
-        contexts = cutted.groupBy("language", "context").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("back"))
-        contexts = write_once(contexts, "contexts")
-        own = cutted.join(contexts, ["language", "context"]).withColumn("p", (F.col("n") - F.col("cut")) / F.col("total"))
-        if size == 1:
-            mixed = own.withColumn("p", F.col("p") + F.col("back") / SYMBOLS)
+        cutted = level.select("gram", "n", _cut(level).alias("cut"), F.shiftright("gram", 8).alias("context"))
+        contexts = cutted.groupBy("context").agg(F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("back"))
+        seen = cutted.join(contexts, "context")
+        if lower is None:
+            seen = seen.withColumn("lower", F.lit(1 / 256))
         else:
-            lower = out[-1][0].select("language", F.col("gram").alias("suffix"), F.col("p").alias("lower"))
-            suffix = F.col("gram").bitwiseAND(F.lit((1 << BITS * (size - 1)) - 1))
-            mixed = own.withColumn("suffix", suffix).join(lower, ["language", "suffix"]).withColumn("p", F.col("p") + F.col("back") * F.col("lower"))
-        out.append((write_once(mixed.select("language", "gram", "p"), "probabilities"), contexts.select("language", "context", "back")))
-    return out
-
-
-def lookup_tables(levels: list[tuple[DataFrame, DataFrame]]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Per language ``(row of each context, cost of each next symbol in bits)``.
-
-    At most ``64 ** 4`` costs per language; contexts never seen share their suffix's row.
-    """
-    frames = [(p.toPandas(), b.toPandas()) for p, b in levels]
-    out = {}
-    for language in sorted(frames[0][0]["language"].unique()):
-        odds, row = np.full((1, SYMBOLS), 1 / SYMBOLS), np.zeros(1, np.int64)
-        for size, (seen, left) in enumerate(frames):
-            seen, left = seen[seen["language"] == language], left[left["language"] == language].sort_values("context")
-            context = left["context"].to_numpy()
-            suffix = context & (SYMBOLS ** max(0, size - 1) - 1)
-            here = left["back"].to_numpy()[:, None] * odds[row[suffix]]
-            gram = seen["gram"].to_numpy()
-            here[np.searchsorted(context, gram >> BITS), gram & (SYMBOLS - 1)] = seen["p"].to_numpy()
-            wider = row[np.arange(SYMBOLS**size) & (SYMBOLS ** max(0, size - 1) - 1)]
-            wider[context] = len(odds) + np.arange(len(context))
-            odds, row = np.concatenate([odds, here]), wider
-        out[language] = (row.astype(np.int32), -np.log2(odds).astype(np.float32))
-    return out
-
-
-def bits_per_symbol(text: str, table: tuple[np.ndarray, np.ndarray]) -> float:
-    row, cost = table
-    codes = strings(text)
-    return float(cost[row[codes >> BITS], codes & (SYMBOLS - 1)].mean(dtype=np.float64))
-
-
-def perplexity_column(text: Column, language: Column, tables: dict, spark) -> Column:
-    """``struct(judged_as, perplexity)``; both null for empty texts."""
-    shared = spark.sparkContext.broadcast(tables)
-
-    @F.pandas_udf("judged_as string, perplexity double")
-    def measure(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        known = shared.value
-        for texts, languages in batches:
-            out = []
-            for t, name in zip(texts, languages, strict=True):
-                some = [name] if name in known else list(known)
-                out.append(min(((bits_per_symbol(t, known[k]), k) for k in some), default=(None, None)) if t else (None, None))
-            yield pd.DataFrame({"judged_as": pd.Series([k for _, k in out], dtype=object), "perplexity": [None if b is None else 2.0**b for b, _ in out]})
-
-    return measure(text, language)
+            suffix = F.col("gram").bitwiseAND(F.lit((1 << 8 * (size - 1)) - 1))
+            seen = seen.withColumn("suffix", suffix).join(lower, "suffix")
+        rest = F.col("back") * F.col("lower")
+        p = (F.col("n") - F.col("cut")) / F.col("total") + rest
+        seen = write_once(seen.select("gram", "context", "back", p.alias("p"), F.log2(p / rest).alias("gain")), "probabilities")
+        lower = seen.select(F.col("gram").alias("suffix"), F.col("p").alias("lower"))
+        weights.append(seen.select(_key("gram", size), "gain", F.lit(0.0).alias("back")))
+        left = seen.groupBy("context").agg(F.first("back").alias("back"))
+        weights.append(left.select(_key("context", size - 1), F.lit(0.0).alias("gain"), F.log2("back").alias("back")))
+    both = reduce(DataFrame.union, weights).groupBy("key")
+    return write_once(both.agg(F.sum("gain").cast("float").alias("gain"), F.sum("back").cast("float").alias("back")), "weights")
+
+
+def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every block's distinct strings of each size."""
+    found: dict[int, np.ndarray] = {}
+    for batch in batches:
+        blocks = batch.column("block")
+        for block in blocks.unique().to_pylist():
+            for code, _ in slices(batch.filter(pc.equal(blocks, block)).column("text")):
+                found[block] = np.union1d(found.get(block, np.empty(0, np.int64)), pd.unique(code))
+    for block, code in found.items():
+        sizes = range(ORDER)
+        keys = np.unique([shorter(code, size + 1) for size in sizes] + [shorter(code >> 8, size) for size in sizes])
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), pa.array(keys)], ["block", "key"])
+
+
+def _measure(texts: pa.Table, weights: pa.Table) -> pa.Table:
+    """Perplexity of a block's texts: two to the mean cost of a byte in bits."""
+    weights = weights.sort_by("key")
+    keys = np.append(weights["key"].to_numpy(), np.iinfo(np.int64).max)
+    gain, back = (np.append(weights[c].to_numpy(), 0).astype(np.float64) for c in ("gain", "back"))
+
+    def weigh(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(keys, wanted)
+        return np.where(keys[at] == wanted, values[at], 0)
+
+    out = []
+    for code, lengths in slices(texts["text"]):
+        place, found = pd.factorize(code)
+        bits = np.full(len(found), 8.0)
+        for size in range(ORDER):
+            bits -= weigh(gain, shorter(found, size + 1)) + weigh(back, shorter(found >> 8, size))
+        out.append(np.add.reduceat(bits[place], np.cumsum(lengths) - lengths) / lengths)
+    perplexity = 2 ** np.concatenate(out) if out else np.empty(0)
+    return texts.drop_columns(["block", "text"]).append_column("perplexity", pa.array(perplexity, pa.float64()))
+
+
+def perplexities(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """``id, language, perplexity`` of ``id, language, text`` rows with non-empty texts."""
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block = F.pmod(F.xxhash64("id", "text"), F.lit(size // BLOCK_BYTES + 1)).alias("block")
+    # Both readers of the blocks share this one shuffle of the texts.
+    blocks = rows.select(block, "id", "language", "text").repartition("block")
+    found = blocks.mapInArrow(_wanted, "block long, key long").join(weights, "key").select("block", "key", "gain", "back")
+    schema = rows.select("id", "language", F.lit(0.0).alias("perplexity")).schema
+    return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(_measure, schema)
 
 
 def judge_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", quantile: float = 0.99) -> DataFrame:
-    """``key, judged_as, perplexity, threshold, kept``; ``trusted`` holds keys of trusted documents."""
-    spark = docs.sparkSession
+    """``key, perplexity, threshold, kept``; ``trusted`` holds keys of trusted documents."""
     rows = docs.select(docs[key].alias("id"), docs[language].alias("language"), docs[text].alias("text"))
-    ids = trusted.select(F.col(key).alias("id")).distinct().withColumn("trusted", F.lit(True))
-    learned = rows.filter("language is not null and text != ''").join(ids.hint("shuffle_hash"), "id", "left_semi").select("language", "text")
-    counts = write_once(learned.mapInArrow(_count_strings, "language string, gram long, n long").groupBy("language", "gram").agg(F.sum("n").alias("n")), "string-counts")
-    tables = lookup_tables(kneser_ney(counts))
-
-    filled = F.coalesce(F.col("text") != "", F.lit(False)).alias("filled")
-    measured = rows.select("id", filled, perplexity_column(F.col("text"), F.col("language"), tables, spark).alias("m")).select("id", "filled", "m.*")
-    measured = write_once(measured, "perplexities")
-    limits = measured.join(ids, "id", "left_semi").groupBy("judged_as").agg(F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)).alias("threshold"))
-    judged = measured.join(limits, "judged_as", "left")
-    kept = F.col("perplexity") <= F.coalesce("threshold", F.lit(float("inf"))) if tables else F.col("filled")
-    return judged.select(F.col("id").alias(key), "judged_as", "perplexity", "threshold", F.coalesce(kept, F.lit(False)).alias("kept"))
+    filled = rows.filter("text != ''")
+    ids = trusted.select(F.col(key).alias("id")).distinct()
+    learned = filled.join(ids, "id", "left_semi").select("text")
+    counts = write_once(learned.mapInArrow(_count_strings, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "string-counts")
+
+    measured = write_once(perplexities(filled, kneser_ney(counts)), "perplexities")
+    limit = F.percentile_approx("perplexity", F.lit(quantile), F.lit(10_000)).alias("threshold")
+    limits = write_once(measured.join(ids, "id", "left_semi").groupBy("language").agg(limit), "thresholds")
+    loosest = limits.agg(F.max("threshold")).first()[0]
+    threshold = F.coalesce("threshold", F.lit(loosest).cast("double"), F.lit(float("inf")))
+    judged = measured.join(limits.filter("language is not null"), "language", "left").select("id", "perplexity", threshold.alias("threshold"))
+    empty = rows.filter("text is null or text = ''").select("id", F.lit(None).cast("double"), F.lit(None).cast("double"))
+    return judged.union(empty).select(F.col("id").alias(key), "perplexity", "threshold", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)).alias("kept"))

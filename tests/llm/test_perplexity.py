@@ -3,6 +3,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelstat.llm import perplexity as px
@@ -10,11 +11,14 @@ from reelstat.llm import perplexity as px
 TEXTS = ["the cat sat on the mat. " * 5, "The hat that the cat had!", "a rat, a bat & 12 é"]
 
 
+def grams(text):
+    own = px.START + text.encode()
+    return [tuple(own[i : i + px.ORDER]) for i in range(len(text.encode()))]
+
+
 def slow_model(texts):
-    """Interpolated modified Kneser-Ney, straight from the definition, by symbol tuples."""
-    unpack = lambda c: tuple(int(c) >> px.BITS * i & 63 for i in range(px.ORDER - 1, -1, -1))
-    counts = Counter(unpack(c) for t in texts for c in px.strings(t))
-    levels = {px.ORDER: counts}
+    """Interpolated modified Kneser-Ney, straight from the definition, by tuples of bytes."""
+    levels = {px.ORDER: Counter(g for t in texts for g in grams(t))}
     for n in range(px.ORDER - 1, 0, -1):
         levels[n] = Counter(g[1:] for g in levels[n + 1])
 
@@ -31,7 +35,7 @@ def slow_model(texts):
 
     def odds(gram):
         if not gram:
-            return 1 / 64
+            return 1 / 256
         n, lower = len(gram), odds(gram[1:])
         seen = after[n].get(gram[:-1])
         if not seen:
@@ -40,7 +44,16 @@ def slow_model(texts):
         own = seen.get(gram[-1], 0)
         return ((own - cut(own)) if own else 0) / sum(seen.values()) + sum(map(cut, seen.values())) / sum(seen.values()) * lower
 
-    return lambda text: float(np.mean([-np.log2(odds(unpack(c))) for c in px.strings(text)]))
+    return lambda text: float(np.mean([-np.log2(odds(g)) for g in grams(text)]))
+
+
+@pytest.mark.parametrize("slice_bytes", [1, 1 << 20])
+def test_strings_end_at_every_byte_and_never_span_texts(monkeypatch, slice_bytes):
+    monkeypatch.setattr(px, "SLICE_BYTES", slice_bytes)
+    texts = ["abcdefg", "é", "x"]
+    codes = [c for code, _ in px.slices(pa.array(texts)) for c in code.tolist()]
+    assert codes == [int.from_bytes(bytes(g), "big") for t in texts for g in grams(t)]
+    assert [n for _, lengths in px.slices(pa.array(texts)) for n in lengths] == [7, 2, 1]
 
 
 def test_perplexity_matches_the_definition(spark):
