@@ -31,6 +31,7 @@ from reelstat.session import write_once
 ORDER = 5
 SLICE_BYTES = 8 << 20
 BLOCK_BYTES = 64 << 20
+BROADCAST_BYTES = 128 << 20
 START = b"\n" * (ORDER - 1)
 
 
@@ -165,8 +166,10 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text
     """``key, perplexity, threshold, kept``; ``trusted`` holds keys of trusted documents."""
     rows = docs.select(docs[key].alias("id"), docs[language].alias("language"), docs[text].alias("text"))
     filled = rows.filter("text != ''")
-    ids = trusted.select(F.col(key).alias("id")).distinct()
-    learned = filled.join(ids, "id", "left_semi").select("text")
+    ids = write_once(trusted.select(F.col(key).alias("id")).distinct(), "trusted-ids")
+    size = ids.agg(F.sum(F.octet_length(F.col("id").cast("string")) + 24)).first()[0] or 0
+    # Sending the ids to the texts spares a shuffle of all texts; too many ids are joined by one.
+    learned = filled.join(F.broadcast(ids) if size <= BROADCAST_BYTES else ids, "id", "left_semi").select("text")
     counts = write_once(learned.mapInArrow(_count_strings, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), "string-counts")
 
     measured = write_once(perplexities(filled, kneser_ney(counts)), "perplexities")

@@ -56,7 +56,10 @@ def test_strings_end_at_every_byte_and_never_span_texts(monkeypatch, slice_bytes
     assert [n for _, lengths in px.slices(pa.array(texts)) for n in lengths] == [7, 2, 1]
 
 
-def test_perplexity_matches_the_definition(spark):
+@pytest.mark.parametrize(("block_bytes", "broadcast_bytes"), [(1 << 20, 1 << 20), (40, -1)])
+def test_perplexity_matches_the_definition(spark, monkeypatch, block_bytes, broadcast_bytes):
+    monkeypatch.setattr(px, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(px, "BROADCAST_BYTES", broadcast_bytes)
     docs = spark.createDataFrame([(i, t, "aa", 0) for i, t in enumerate([*TEXTS, "Zebra xq", None, ""])], "doc_id long, text string, lang string, gram int")
     trusted = spark.createDataFrame([(0,), (1,), (2,), (2,), (None,)], "doc_id long")
     got = {r.doc_id: r for r in px.judge_quality(docs, trusted, quantile=1.0).collect()}
