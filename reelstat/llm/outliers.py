@@ -16,6 +16,7 @@ together within their language; a language with fewer than that rejects nothing.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -30,8 +31,12 @@ ROUNDS = 4
 # Chi-square of four degrees of freedom: its median, and the value that 1 in 10,000 exceeds.
 MEDIAN, CUT = 3.357, 23.51
 # Least standard deviation of each coordinate, so that a statistic that is nearly always
-# zero does not make every other value an outlier.
-FLOORS = (0.05, 0.7, 0.7, 0.7)
+# zero does not make every other value an outlier. For the shares, what a short clean text
+# holds by chance just reaches the cut: in 20 words (110 characters) three symbols or one
+# repeated line, and in 60 words a sentence of 13 said twice.
+SENTENCES = 100  # words added before the share of repeated words is taken
+BY_CHANCE = (100 * 3 / 110, 100 * 1 / 20, 100 * 26 / (60 + SENTENCES))
+FLOORS = (0.05, *(math.log1p(share) / math.sqrt(CUT) for share in BY_CHANCE))
 SIZE = len(FLOORS)
 
 
@@ -79,12 +84,13 @@ def text_statistics(text: Column) -> Column:
 
 def _vector() -> list[Column]:
     words = F.greatest("n_words", F.lit(1))
-    # Fifty words of usual length are added, so that short texts do not stray for being short.
+    # Fifty words of usual length are added, so that short texts do not stray for being short;
+    # likewise a hundred without repetition, as one sentence said twice is much of a short text.
     return [
         F.log((F.col("word_chars") + 275) / (words + 50)),
         F.log1p(100 * F.col("n_symbols") / F.greatest("word_chars", F.lit(1))),
         F.log1p(100 * F.col("n_dup_lines") / words),
-        F.log1p(100 * F.col("n_repeat_words") / words),
+        F.log1p(100 * F.col("n_repeat_words") / (words + SENTENCES)),
     ]
 
 

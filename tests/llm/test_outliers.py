@@ -48,6 +48,26 @@ def test_far_texts_are_rejected_and_usual_ones_stay(spark):
     assert outliers.judge_texts(df.limit(0)).count() == 0
 
 
+def test_moderate_noise_is_rejected_and_chance_events_stay(spark):
+    rng = np.random.default_rng(7)
+    texts = rows_of(200, rng)
+    words = [t.split() for t in texts]
+    # Made-up noise: about 12 % symbols; 12 repeated lines per 100 words; long texts with a quarter of their words in repeated passages.
+    symbols = [" ".join(w + "#" * (i % 5 < 3) for i, w in enumerate(own)) for own in words[:5]]
+    lines = ["\n".join(" ".join(own[i : i + 7]) + "\nabc" for i in range(0, len(own), 7)) for own in words[5:10]]
+    long = [sum(words[i : i + 4], []) for i in range(10, 30, 4)]
+    passages = [" ".join(own + own[: len(own) // 7]) for own in long]
+    # What clean short texts hold by chance: a few symbols, a repeated line, a sentence said twice.
+    chance = [" ".join(["#5", "&", "7%", *words[30][:30]]), "\n".join(["abc", *words[31][:30], "abc"]), " ".join(words[32][:60] + words[32][:9])]
+    rows = [(i, t) for i, t in enumerate([*texts, *chance, *symbols, *lines, *passages])]
+    df = spark.createDataFrame(rows, "doc_id int, text string").selectExpr("*", "'aa' as lang", "'s' as source")
+    lost = {r.doc_id for r in outliers.judge_texts(df).collect() if not r.kept}
+    clean = len(texts) + len(chance)
+    assert lost >= set(range(clean, len(rows)))
+    assert len(lost) <= len(rows) - clean + 2
+    assert not lost & set(range(len(texts), clean))
+
+
 def test_estimates_ignore_a_minority_far_away(spark):
     rng = np.random.default_rng(4)
     near, far = rng.normal(0, 1, (800, 4)), rng.normal(40, 1, (150, 4))
