@@ -28,13 +28,15 @@ RESULT = "lang_pred string, score double, bits_per_byte double"
 
 
 def training_sample(labelled: DataFrame, text: str, language: str, texts_per_language: int = 400, max_chars: int = 8000) -> pd.DataFrame:
-    """A bounded sample, the same on every run: per language the texts of smallest hash."""
+    """A bounded sample, the same on every run: per language the distinct texts of smallest hash."""
     usable = labelled.select(F.col(language).alias("language"), F.col(text).alias("text")).filter(
         "language is not null and text is not null"
     )
-    usable = usable.filter((F.length("text") > 0) & (F.length("text") <= max_chars))
-    order = Window.partitionBy("language").orderBy(F.xxhash64("text"), "text")
-    return usable.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= texts_per_language).drop("place").toPandas()
+    usable = usable.filter((F.length("text") > 0) & (F.length("text") <= max_chars)).withColumn("hash", F.xxhash64("text"))
+    # Copies are told apart by hash first, so that only the chosen texts are shuffled.
+    order = Window.partitionBy("language").orderBy("hash")
+    chosen = usable.select("language", "hash").distinct().withColumn("place", F.row_number().over(order)).filter(F.col("place") <= texts_per_language)
+    return usable.join(F.broadcast(chosen.drop("place")), ["language", "hash"]).select("language", "text").distinct().toPandas()
 
 
 def train(sample: pd.DataFrame, depth: int = 4, least: int = 4) -> dict:

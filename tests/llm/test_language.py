@@ -59,6 +59,15 @@ def test_odd_texts(spark):
     assert {r.found.lang_pred for r in none.collect()} == {"und"}
 
 
+def test_copies_take_one_place_in_the_sample(spark):
+    # Made-up texts, each forty times; one of them in two languages.
+    rows = [("aa", f"text {i % 10}") for i in range(400)] + [("bb", "text 1")] * 40 + [(None, "text 1"), ("aa", None), ("aa", "")]
+    labelled = spark.createDataFrame(rows, "language string, text string").repartition(4)
+    sample = language.training_sample(labelled, "text", "language", texts_per_language=6)
+    assert len(sample) == len(sample.drop_duplicates()) == 7
+    assert sample["language"].value_counts().to_dict() == {"aa": 6, "bb": 1}
+
+
 def test_held_out_accuracy(spark, sf):
     docs = spark.read.parquet(f"{sf}/documents.parquet").select("doc_id", "lang")
     unseen = queries.document_languages(spark, sf).filter("held_out").join(docs, "doc_id").toPandas()
