@@ -9,8 +9,11 @@ low quantile of the scores of accepted URLs that were kept out of the counts.
 
 Everything is built-in expressions over a table of distinct four-character strings.
 
-Defined cases: a null URL, or one without ``://``, has empty host and path, fits no rule
-and is allowed for lack of evidence: the cut-off is never above zero. Without accepted or
+The models read the whole URL, with its host in lower case; rules look at host and path.
+
+Defined cases: a URL without ``://`` has empty host and path and fits no rule, but is scored
+like any other. A null or empty URL is allowed for lack of evidence: the cut-off is never
+above zero. Without accepted or
 without rejected URLs everything outside the rules is allowed. Repeated rows are judged
 alike.
 """
@@ -38,6 +41,12 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
+def whole_address(url: Column) -> Column:
+    """The URL with scheme, query and fragment, and A-Z lower-cased in scheme and host; empty for null."""
+    front = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
+    return F.coalesce(F.concat(F.translate(front, UPPER, LOWER), F.substr(url, F.length(front) + 1)), F.lit(""))
+
+
 def first_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Column:
     """``struct(rule, verdict)`` of the longest rule that fits, or null."""
     chosen = F.lit(None).cast("struct<rule:string,verdict:string>")
@@ -74,12 +83,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], key: str = "p
     ``lost`` is the share of accepted URLs that the cut-off may lie above.
     """
     host, path = split_url(pages[url])
-    parts = pages.select(pages[key].alias("id"), host.alias("host"), path.alias("path"))
+    parts = pages.select(pages[key].alias("id"), host.alias("host"), path.alias("path"), whole_address(pages[url]).alias("place"))
     ruled = write_once(parts.withColumn("chosen", first_rule(F.col("host"), F.col("path"), rules)), "ruled-urls")
 
     # One row per distinct address; a fifth of the labelled ones calibrate and are not counted.
-    place = F.concat("host", "path")
-    places = ruled.groupBy(place.alias("place")).agg(F.max("chosen.verdict").alias("verdict")).filter("place != ''")
+    places = ruled.groupBy("place").agg(F.max("chosen.verdict").alias("verdict")).filter("place != ''")
     counted = F.pmod(F.xxhash64("place"), F.lit(5)) > 0
     spread = places.select("place", "verdict", counted.alias("counted"), F.explode(_grams(F.col("place"))).alias("gram"))
     counts = spread.groupBy("gram").agg(
@@ -97,7 +105,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], key: str = "p
     salted = spread.withColumn("salt", F.pmod(F.xxhash64("place"), F.lit(SALTS)).cast("int"))
     scores = write_once(salted.join(table, ["gram", "salt"]).groupBy("place").agg(F.avg("ratio").alias("score"), F.first("verdict").alias("known"), F.first("counted").alias("counted")), "url-scores")
     cut = scores.filter("not counted and known = 'allow'").agg(F.percentile_approx("score", F.lit(lost), F.lit(10_000))).first()[0]
-    return _verdicts(ruled.withColumn("place", place).join(scores.select("place", "score"), "place", "left"), min(0.0, cut or 0.0), key)
+    return _verdicts(ruled.join(scores.select("place", "score"), "place", "left"), min(0.0, cut or 0.0), key)
 
 
 def _verdicts(scored: DataFrame, cut: float, key: str) -> DataFrame:

@@ -58,12 +58,23 @@ def slow_scores(urls, labels):
 
 
 def test_scores_match_brute_force(spark):
-    urls = [f"w{i % 7}.example.net/{'en' if i % 2 else 'xx'}/{i}" for i in range(60)] + ["other.example/abc", "näh.example/ü"]
-    df = spark.createDataFrame([(i, "http://" + u) for i, u in enumerate(urls * 2)], "page_id long, url string")
+    urls = [f"http://w{i % 7}.example.net/{'en' if i % 2 else 'xx'}/{i}?k={i % 3}#p" for i in range(60)] + ["http://other.example/abc", "x://näh.example/ü", "no scheme/xx/"]
+    df = spark.createDataFrame(list(enumerate(urls * 2)), "page_id long, url string")
     rows = url_filter.judge_urls(df, RULES).collect()
     counted = {r[0]: r[1] for r in spark.createDataFrame([(u,) for u in urls], "u string").selectExpr("u", "pmod(xxhash64(u), 5) > 0").collect()}
     labels = {u: ("allow" if "net/en/" in u else "block" if "net/" in u else None) if counted[u] else None for u in urls}
     want = slow_scores(urls, labels)
     assert len(rows) == 2 * len(urls)
     for r in rows:
-        assert r.score == pytest.approx(want[r.host + r.path], abs=1e-9)
+        assert r.score == pytest.approx(want[(urls * 2)[r.page_id]], abs=1e-9)
+
+
+def test_query_strings_decide_where_hosts_and_paths_agree(spark):
+    # Made-up addresses: the rejected ones differ from the accepted ones in their query, too.
+    known = [f"http://a{i}.example.net/en/p?page={i}" for i in range(60)] + [f"http://a{i}.example.net/xx/p?casino=win{i}" for i in range(60)]
+    asked = ["http://b.example/p?page=7", "http://b.example/p?casino=win7", "b.example/p?casino=win7", "HTTP://B.example/p?page=7"]
+    df = spark.createDataFrame(list(enumerate(asked + known)), "page_id long, url string")
+    score = {r.page_id: r.score for r in url_filter.judge_urls(df, RULES).collect()}
+    assert score[0] > score[1]
+    assert score[2] < 0
+    assert score[3] == score[0]
