@@ -1,7 +1,7 @@
 """The operators applied to a folder of Parquet tables (``documents``, ``labels``, ``pages``).
 
 Every function takes ``(spark, folder)`` and returns one row per document or page (packing:
-per piece) of the whole table. The tokenizer vocabulary is ``byte_bpe_50k.json`` in the
+per piece; phrases: per phrase) of the whole table. The tokenizer vocabulary is ``byte_bpe_50k.json`` in the
 folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm import bpe, exact_dedup, language, outliers, packing, perplexity, simhash, toxicity, url_filter, warc
+from reelstat.llm import bpe, collocations, exact_dedup, language, outliers, packing, perplexity, simhash, token_counts, toxicity, url_filter, warc
 from reelstat.sources.tables import read_table
 
 TOXIC_FROM = 0.7
@@ -68,6 +68,16 @@ def document_encoding(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.encode_and_decode(read_table(spark, folder, "documents"), vocabulary_path())
 
 
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it has more than 512 tokens."""
+    return token_counts.count_tokens(read_table(spark, folder, "documents"), vocabulary_path())
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of every language."""
+    return collocations.mine_collocations(read_table(spark, folder, "documents")).withColumnRenamed("language", "lang")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of the documents labelled as good."""
     trusted = read_table(spark, folder, "labels").filter("quality = 1")
