@@ -27,6 +27,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,17 +37,18 @@ from reelstat.session import write_once
 SEPARATORS, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
 LONGEST = 4
 SCORE = 2_000_000  # twice the best score, as scores are whole numbers
-SLOT_BITS = 24
+MOST_SLOT_BITS = 24
 SIZES = np.concatenate([[0], 1.12 ** np.arange(255)])  # counts as one byte; the last one is over 10^12
 
 
 # Safe bounds of the counts of frequent phrases, by number of words and hash: the least count
 # of single words, the largest of longer phrases, and 0 where there is none.
-Bounds = dict[int, np.ndarray]
+Bounds = dict[int, Broadcast]
 
 
-def _slot(keys: np.ndarray) -> np.ndarray:
-    return keys >> np.uint64(64 - SLOT_BITS)
+def _look_up(table: Broadcast, keys: np.ndarray) -> np.ndarray:
+    slots = table.value
+    return SIZES[slots[keys >> np.uint64(65 - len(slots).bit_length())]]
 
 
 def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], Words]]:
@@ -89,15 +91,15 @@ def _reaches(most: np.ndarray, end: np.ndarray, level: int) -> np.ndarray:
 
 def frontier(grown: list[np.ndarray], follows: np.ndarray, bounds: Bounds, size: int, level: int) -> tuple[np.ndarray, np.ndarray]:
     """``(worth counting, most occurrences)`` of the phrase of ``size`` words at each word."""
-    word = SIZES[bounds[1][_slot(grown[0])]]
+    word = _look_up(bounds[1], grown[0])
     if size == 2:
         return _whole(follows, 2) & (word[:-1] > 0) & (word[1:] > 0), np.minimum(word[:-1], word[1:])
-    most = np.where(_whole(follows, 2), SIZES[bounds[2][_slot(grown[1])]], 0)
+    most = np.where(_whole(follows, 2), _look_up(bounds[2], grown[1]), 0)
     for k in range(3, size + 1):
         most = np.minimum(most[:-1], most[1:])
         worth = _whole(follows, k) & _reaches(most, np.minimum(word[: 1 - k], word[k - 1 :]), level)
         if k < size:  # what was not counted keeps the bound from its parts
-            most = np.where(worth, SIZES[bounds[k][_slot(grown[k - 1])]], most)
+            most = np.where(worth, _look_up(bounds[k], grown[k - 1]), most)
     return worth, most
 
 
@@ -114,28 +116,30 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def count_phrases(docs: DataFrame, bounds: Bounds, size: int, level: int, least: int) -> DataFrame:
     """``key, n`` of the phrases of ``size`` words on the frontier that occur ``least`` times."""
-    shared = docs.sparkSession.sparkContext.broadcast(bounds)
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, _, words in _by_language(batches):
             if len(words.keys) >= size:
                 grown = _grow(language, words.keys, size)
-                worth, _ = frontier(grown, words.follows, shared.value, size, level)
+                worth, _ = frontier(grown, words.follows, bounds, size, level)
                 yield pa.RecordBatch.from_arrays(list(_tally(grown[-1][worth])), ["key", "n"])
 
     counted = docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     return write_once(counted.filter(F.col("n") >= least), "phrase-counts")
 
 
-def _table(counts: DataFrame, best: Callable) -> np.ndarray:
-    """One byte per slot: the largest or smallest count there, rounded to the safe side."""
-    slot = F.shiftrightunsigned("key", 64 - SLOT_BITS).cast("int").alias("slot")
+def _table(counts: DataFrame, best: Callable) -> Broadcast:
+    """One byte per slot: the largest or smallest count there, rounded to the safe side.
+
+    There are many more slots than phrases, up to ``2 ** MOST_SLOT_BITS``, which bounds the table.
+    """
+    bits = min(MOST_SLOT_BITS, 4 + counts.count().bit_length())
+    slot = F.shiftrightunsigned("key", 64 - bits).cast("int").alias("slot")
     found = counts.groupBy(slot).agg(best("n").alias("n")).toArrow()
-    table = np.zeros(1 << SLOT_BITS, np.uint8)
+    table = np.zeros(1 << bits, np.uint8)
     n = found["n"].to_numpy().astype(float)
     up = best is F.max
     table[found["slot"].to_numpy()] = np.searchsorted(SIZES, n, "left") if up else np.searchsorted(SIZES, n, "right") - 1
-    return table
+    return counts.sparkSession.sparkContext.broadcast(table)
 
 
 def _name_phrases(docs: DataFrame, bounds: Bounds, level: int) -> DataFrame:
@@ -143,18 +147,15 @@ def _name_phrases(docs: DataFrame, bounds: Bounds, level: int) -> DataFrame:
 
     ``parts`` has the hashes of both parts of each cut, ``inner`` those of the phrases one word shorter.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(bounds)
-
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value
         for language, _, words in _by_language(batches):
             grown = _grow(language, words.keys, min(LONGEST, len(words.keys)))
             lowered, phrases = words.joined.lower(), []
             for size in range(2, len(grown) + 1):
-                worth, _ = frontier(grown, words.follows, known, size, level)
-                most = SIZES[known[size][_slot(grown[size - 1])]]
+                worth, _ = frontier(grown, words.follows, bounds, size, level)
+                most = _look_up(bounds[size], grown[size - 1])
                 if size == 2:  # a pair takes out nothing shorter, so it must reach the level itself
-                    word = SIZES[known[1][_slot(grown[0])]]
+                    word = _look_up(bounds[1], grown[0])
                     worth &= SCORE * most * (1 + 1e-9) >= level * (word[:-1] + word[1:])
                 at = np.flatnonzero(worth & (most > 0))
                 at = at[np.unique(grown[size - 1][at], return_index=True)[1]]
@@ -217,6 +218,8 @@ def mine_collocations(
         found = _survivors(_name_phrases(unsettled, bounds, level), reduce(DataFrame.union, tables), level)
         enough = found.groupBy("language").agg(F.count(F.lit(1)).alias("survivors")).filter(F.col("survivors") >= (top if level else 0)).select("language")
         enough = write_once(enough, "settled-languages")
+        for size in range(3, LONGEST + 1):
+            bounds.pop(size).destroy()
         best.append(found.join(enough, "language", "left_semi"))
         if not level:
             break

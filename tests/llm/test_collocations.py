@@ -55,7 +55,7 @@ def test_phrases_match_brute_force(spark, top, levels):
 
 def test_shared_slots_lose_nothing(spark, monkeypatch):
     """With 64 slots for thousands of phrases, bounds say little, but results stay the same."""
-    monkeypatch.setattr(collocations, "SLOT_BITS", 6)
+    monkeypatch.setattr(collocations, "MOST_SLOT_BITS", 6)
     rows = made_up_rows()
     got = sorted(tuple(r) for r in collocations.mine_collocations(spark.createDataFrame(rows, "text string, lang string"), 5, 8, (500_000, 0)).collect())
     assert got == every_phrase(rows, 5, 8)
