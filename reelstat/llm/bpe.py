@@ -35,6 +35,8 @@ from reelstat.session import publish_file
 # The byte-level scheme's split pattern.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED = 400_000
+# Long stretches of Unicode's White_Space: the split pattern would run out of stack on them.
+LONG_GAP = re.compile(r"([\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,})")
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -150,12 +152,19 @@ class Encoder:
     def __init__(self, tokens: list[bytes], special: dict[str, int], lexicon: Transducer | None = None):
         ranks = {t: i for i, t in enumerate(tokens) if i not in special.values()}
         self.merges = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.gaps = tiktoken.Encoding("gaps", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens=special)
         self.tokens, self.special, self.lexicon = tokens, special, lexicon
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self.known: dict[str, bytes | None] = {}
 
     def _merged(self, text: str) -> bytes:
-        return np.array(self.merges.encode_ordinary(text), "<u4").tobytes()
+        first, *others = LONG_GAP.split(text)
+        ids = self.merges.encode_ordinary(first)
+        for gap, word in zip(others[::2], others[1::2], strict=True):
+            # A gap is one pre-token, but its last character belongs to a word that follows.
+            end = len(gap) - bool(word)
+            ids += self.gaps.encode_ordinary(gap[:end]) + self.merges.encode_ordinary(gap[end:] + word)
+        return np.array(ids, "<u4").tobytes()
 
     def _learn(self, piece: str) -> bytes | None:
         """Ids of a piece that follows a space; None if it cannot be encoded on its own."""

@@ -38,6 +38,13 @@ def test_encoder_matches_the_library(library, tmp_path):
             assert encoder.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("text", ["a" + " " * 2_000_000 + "b", "\n" * 2_000_000, "x" + "\n" * 1_500_000 + "y" + " \t" * 600_000, "　" * 10_001 + "z"])
+def test_long_gaps_match_the_library(library, text):
+    known = bpe.read_vocabulary(queries.vocabulary_path())
+    ids = bpe.Encoder(known["tokens"], known["special"]).encode(text)
+    assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_transducer_finds_its_words_only_and_is_minimal(tmp_path):
     words = {a + b: [len(a), len(b)] * (len(a) % 3) for a in (b"", b"walk", b"talk", b"st\xc3\xa9") for b in (b"ing", b"ed", b"s", b"er", b"ers")}
     (tmp_path / "words").write_bytes(bpe.compile_words(words.items()))
