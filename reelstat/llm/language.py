@@ -27,16 +27,21 @@ UNKNOWN = "und"
 RESULT = "lang_pred string, score double, bits_per_byte double"
 
 
-def training_sample(labelled: DataFrame, text: str, language: str, texts_per_language: int = 400, max_chars: int = 8000) -> pd.DataFrame:
-    """A bounded sample, the same on every run: per language the distinct texts of smallest hash."""
-    usable = labelled.select(F.col(language).alias("language"), F.col(text).alias("text")).filter(
-        "language is not null and text is not null"
-    )
-    usable = usable.filter((F.length("text") > 0) & (F.length("text") <= max_chars)).withColumn("hash", F.xxhash64("text"))
+def training_sample(labelled: DataFrame, text: str, language: str, texts_per_language: int = 400, chars_per_language: int = 3_200_000) -> pd.DataFrame:
+    """A bounded sample, the same on every run: per language the distinct texts of smallest hash.
+
+    Texts of any length are taken, at least one per language; the one that passes the limit on
+    characters is cut there.
+    """
+    usable = labelled.select(F.col(language).alias("language"), F.col(text).alias("text")).filter("language is not null and text != ''")
+    usable = usable.withColumn("hash", F.xxhash64("text"))
     # Copies are told apart by hash first, so that only the chosen texts are shuffled.
     order = Window.partitionBy("language").orderBy("hash")
-    chosen = usable.select("language", "hash").distinct().withColumn("place", F.row_number().over(order)).filter(F.col("place") <= texts_per_language)
-    return usable.join(F.broadcast(chosen.drop("place")), ["language", "hash"]).select("language", "text").distinct().toPandas()
+    places = usable.select("language", "hash", F.length("text").alias("size")).distinct().withColumn("place", F.row_number().over(order))
+    before = F.coalesce(F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    chosen = places.filter(F.col("place") <= texts_per_language).select("language", "hash", (chars_per_language - before).alias("room")).filter("room > 0")
+    found = usable.join(F.broadcast(chosen), ["language", "hash"])
+    return found.select("language", F.substring("text", F.lit(1), F.col("room").cast("int")).alias("text")).distinct().toPandas()
 
 
 def train(sample: pd.DataFrame, depth: int = 4, least: int = 4) -> dict:

@@ -72,3 +72,13 @@ def test_held_out_accuracy(spark, sf):
     docs = spark.read.parquet(f"{sf}/documents.parquet").select("doc_id", "lang")
     unseen = queries.document_languages(spark, sf).filter("held_out").join(docs, "doc_id").toPandas()
     assert (unseen["lang_pred"] == unseen["lang"]).mean() > 0.95
+
+
+def test_a_language_with_only_long_texts_is_learned(spark):
+    rows = [("aa", f"lorem{i} ipsum dolor sit amet " * 5) for i in range(30)] + [("bb", f"quick{i} brown fox jumps over " * 400) for i in range(30)]
+    labelled = spark.createDataFrame(rows, "lang string, text string")
+    short = spark.createDataFrame([("brown fox jumps over quick fox",), ("dolor sit amet ipsum",)], "text string")
+    found = [r.language_found.lang_pred for r in language.identify(short, labelled).collect()]
+    assert found == ["bb", "aa"]
+    sample = language.training_sample(labelled, "text", "lang", chars_per_language=20_000)
+    assert sample.groupby("language")["text"].apply(lambda t: t.str.len().sum()).to_dict() == {"aa": sum(len(t) for n, t in rows if n == "aa"), "bb": 20_000}
