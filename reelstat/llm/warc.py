@@ -1,7 +1,9 @@
 """A deterministic, sharded WARC writer for captured pages, and its reader.
 
-Pages are range-sorted by id. Each becomes one record, compressed as a gzip member of its
-own; a file is closed when its compressed size reaches ``roll_bytes``. Headers and digests
+Pages are range-sorted by id. The ranges follow from the pages alone: their number from the
+payloads' size, their edges from ids that a fixed hash picks. Each page becomes one record,
+compressed as a gzip member of its own; a file is closed when its compressed size reaches
+``roll_bytes`` or its range ends. Headers and digests
 are made anew from the payload, so the same pages give the same bytes whenever they are
 written. Of pages with equal payloads of at least ``least_revisit`` bytes, the one with the
 smallest id is a response and the others are revisits without a body.
@@ -22,12 +24,13 @@ from __future__ import annotations
 import gzip
 import hashlib
 import json
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 from io import BytesIO
 
+import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.session import fresh_folder, write_once
@@ -35,6 +38,9 @@ from reelstat.session import fresh_folder, write_once
 EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 RECORD = "id string, payload_bytes long, payload_digest string, record_type string, refers_to string"
 FILES_PER_RANGE = 100_000
+RANGE_BYTES = 64 << 20
+MOST_RANGES = 10_000
+IDS_PER_RANGE = 50
 
 
 def record(page: str | None, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
@@ -66,11 +72,14 @@ def _member(data: bytes) -> bytes:
 
 def _write_members(roll_bytes: int, date: str):
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, size, place = TaskContext.get().partitionId() * FILES_PER_RANGE, 0, 0
+        held_range, number, size, place = None, 0, 0, 0
         revisit: tuple = ()
         for batch in batches:
             files, places, packed, held = [], [], [], 0
-            for page, digest, mark, url, html in zip(*[c for c in batch.columns], strict=True):
+            for range_, page, digest, mark, url, html in zip(*[c for c in batch.columns], strict=True):
+                if range_.as_py() != held_range:
+                    held_range, size = range_.as_py(), 0
+                    number = held_range * FILES_PER_RANGE
                 page, digest = page.as_py(), digest.as_py()
                 if mark.is_valid:  # stands just before the page that it belongs to
                     revisit = (page, digest, mark.as_py())
@@ -93,6 +102,23 @@ def _write_members(roll_bytes: int, date: str):
     return members
 
 
+def _ranges(small: DataFrame) -> Callable[[Column, Column], Column]:
+    """Number of a page's range, from its id and digest; pages without an id are dealt by digest."""
+    total, count = small.agg(F.sum("size"), F.count("id")).first()
+    ranges = min(MOST_RANGES, (total or 0) // RANGE_BYTES + 1)
+    share = min(1.0, ranges * IDS_PER_RANGE / max(1, count))
+    picked = small.filter(F.col("id").isNotNull() & (F.pmod(F.xxhash64("id"), F.lit(1 << 40)) < int(share * (1 << 40))))
+    ids = sorted(r.id for r in picked.select("id").distinct().collect()) if ranges > 1 else []
+    edges = [ids[len(ids) * k // ranges] for k in range(1, ranges)] if ids else []
+
+    @F.pandas_udf("int")
+    def place(values: pd.Series) -> pd.Series:
+        return pd.Series([bisect_right(edges, v) for v in values], dtype="int32")
+
+    known = place if edges else lambda _: F.lit(0)
+    return lambda id_, digest: F.when(id_.isNull(), F.pmod(F.xxhash64(digest), F.lit(ranges)).cast("int")).otherwise(ranges + known(F.coalesce(id_, F.lit(edges[0]) if edges else id_)))
+
+
 def write_archive(
     pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", html: str = "html", roll_bytes: int = 1 << 26, least_revisit: int = 100, date: str = "2000-01-01T00:00:00Z"
 ) -> list[str]:
@@ -107,9 +133,9 @@ def write_archive(
     # Marks are sorted in among the pages instead of being joined to them: pages move once.
     nothing = F.lit(None).cast("string")
     both = rows.select("id", "digest", nothing.alias("mark"), "url", "html").unionByName(marks.withColumn("url", nothing).withColumn("html", nothing))
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = both.repartitionByRange(parts, "id", "digest").sortWithinPartitions("id", "digest", F.col("mark").isNull(), "url")
-    text = ordered.select(F.col("id").cast("string").alias("id"), "digest", "mark", "url", "html")
+    ranged = both.withColumn("range", _ranges(small)(F.col("id"), F.col("digest")))
+    ordered = ranged.repartition("range").sortWithinPartitions("range", "id", "digest", F.col("mark").isNull(), "url")
+    text = ordered.select("range", F.col("id").cast("string").alias("id"), "digest", "mark", "url", "html")
     packed = text.mapInArrow(_write_members(roll_bytes, date), "file long, place long, value binary")
     members = packed.sortWithinPartitions("file", "place").select("file", F.col("value").cast("string").alias("value"))
     pending = f"{folder}/_pending"

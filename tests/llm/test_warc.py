@@ -61,3 +61,17 @@ def test_damage_is_noticed():
     good = warc.record("1", "http://a", b"body", None, "2000-01-01T00:00:00Z")
     with pytest.raises(ValueError):
         list(warc.parse_archive(gzip.compress(good.replace(b"body", b"bodies"))))
+
+
+def test_ranges_do_not_depend_on_the_session(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "RANGE_BYTES", 1 << 18)
+    pages = spark.range(60_000).selectExpr("if(id % 7 = 0, null, id * 31 % 60000) page_id", "concat('http://h/', id) url", "repeat(sha2(string(id div 2), 256), 2) html")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    found = []
+    for name, parts in (("a", "3"), ("b", "11")):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        files = warc.write_archive(pages.repartition(int(parts)), str(tmp_path / name), roll_bytes=200_000)
+        found.append([open(f, "rb").read() for f in files])
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] and len(found[0]) > 25
+    assert warc.read_archive(spark, str(tmp_path / "a")).count() == 60_000
