@@ -30,7 +30,7 @@ from reelstat.session import write_once
 
 ORDER = 5
 SLICE_BYTES = 8 << 20
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 32 << 20
 BROADCAST_BYTES = 128 << 20
 START = b"\n" * (ORDER - 1)
 
@@ -117,17 +117,22 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
 
 
 def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every block's distinct strings of each size."""
-    found: dict[int, np.ndarray] = {}
+    """Every block's distinct strings of each size; blocks come one after the other."""
+    held, found = None, np.empty(0, np.int64)
     for batch in batches:
         blocks = batch.column("block")
         for block in blocks.unique().to_pylist():
+            if block != held:
+                yield _every_size(held, found)
+                held, found = block, np.empty(0, np.int64)
             for code, _ in slices(batch.filter(pc.equal(blocks, block)).column("text")):
-                found[block] = np.union1d(found.get(block, np.empty(0, np.int64)), pd.unique(code))
-    for block, code in found.items():
-        sizes = range(ORDER)
-        keys = np.unique([shorter(code, size + 1) for size in sizes] + [shorter(code >> 8, size) for size in sizes])
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block)), pa.array(keys)], ["block", "key"])
+                found = np.union1d(found, pd.unique(code))
+    yield _every_size(held, found)
+
+
+def _every_size(block: int | None, code: np.ndarray) -> pa.RecordBatch:
+    keys = np.unique([shorter(code, size + 1) for size in range(ORDER)] + [shorter(code >> 8, size) for size in range(ORDER)])
+    return pa.RecordBatch.from_arrays([pa.array([block] * len(keys), pa.int64()), pa.array(keys)], ["block", "key"])
 
 
 def _measure(texts: pa.Table, weights: pa.Table) -> pa.Table:
@@ -156,7 +161,7 @@ def perplexities(rows: DataFrame, weights: DataFrame) -> DataFrame:
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     block = F.pmod(F.xxhash64("id", "text"), F.lit(size // BLOCK_BYTES + 1)).alias("block")
     # Both readers of the blocks share this one shuffle of the texts.
-    blocks = rows.select(block, "id", "language", "text").repartition("block")
+    blocks = rows.select(block, "id", "language", "text").repartition("block").sortWithinPartitions("block")
     found = blocks.mapInArrow(_wanted, "block long, key long").join(weights, "key").select("block", "key", "gain", "back")
     schema = rows.select("id", "language", F.lit(0.0).alias("perplexity")).schema
     return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(_measure, schema)
