@@ -17,16 +17,31 @@ from reelstat.sources.tables import read_table
 MOST_BITS_PER_BYTE = 8.0
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column is called so."""
+    while name.lower() in map(str.lower, docs.columns):
+        name = f"_{name}"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents with a toxicity score of 0.7 or more."""
-    scored = toxicity.score_texts(docs, queries.toxicity_examples(docs, spark, folder), into="_toxicity")
-    return scored.filter(F.col("_toxicity") < queries.TOXIC_FROM).select(docs.columns)
+    """Drop documents with a toxicity score of 0.7 or more. Null and empty texts have a score too."""
+    score = unused_name(docs, "toxicity")
+    scored = toxicity.score_texts(docs, queries.toxicity_examples(docs, spark, folder), into=score)
+    return scored.filter(F.col(score) < queries.TOXIC_FROM).select(docs.columns)
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those that no learned language can compress."""
-    found = language.identify(docs, docs.filter(~queries.held_out("doc_id", 4, 2)), into="_language")
-    known = (F.col("_language.lang_pred") != language.UNKNOWN) & (F.col("_language.bits_per_byte") <= MOST_BITS_PER_BYTE)
+    """Drop documents without letters and those that no learned language can compress.
+
+    Without any document of a known language there is nothing to learn, and all stay.
+    """
+    examples = docs.filter(~queries.held_out("doc_id", 4, 2)).filter("lang is not null and text != ''")
+    if examples.isEmpty():
+        return docs
+    name = unused_name(docs, "language")
+    found = language.identify(docs, examples, into=name)
+    known = (F.col(f"{name}.lang_pred") != language.UNKNOWN) & (F.col(f"{name}.bits_per_byte") <= MOST_BITS_PER_BYTE)
     return found.filter(known).select(docs.columns)
 
 
