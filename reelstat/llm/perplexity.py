@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from reelstat.session import write_once
 
 ORDER = 5
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 BLOCK_BYTES = 32 << 20
 BROADCAST_BYTES = 128 << 20
 START = b"\n" * (ORDER - 1)
