@@ -149,15 +149,8 @@ def distinct_clients_approx(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     return log.groupBy(RUN).agg(F.approx_count_distinct("client", rsd).alias("approx_clients"))
 
 
-def inflight_peak(log: DataFrame, bucket_seconds: int = 1) -> DataFrame:
-    """Peak concurrency per run and the first instant it is reached.
-
-    A request is in flight on [started_at, finished_at). Each request contributes +1 at its
-    start and -1 at its end; summing the deltas per instant and running them in time order
-    gives the concurrency at every instant (ends and starts at one instant net out, so a
-    zero-length request never counts).
-    """
-    reqs = unique_requests(log, [RUN, "started_at", "finished_at"])
+def inflight(reqs: DataFrame, bucket_seconds: int = 1) -> DataFrame:
+    """``run_id, t, delta, inflight``: requests in flight from each instant at which one starts or ends."""
     events = reqs.select(
         RUN,
         F.inline(
@@ -169,7 +162,18 @@ def inflight_peak(log: DataFrame, bucket_seconds: int = 1) -> DataFrame:
     )
     deltas = events.groupBy(RUN, "t").agg(F.sum("d").cast("bigint").alias("delta"))
     bucket = floor_micros("t", bucket_seconds * MICROS_PER_SECOND)
-    level = running_totals(deltas, [RUN], bucket, ["t"], {"inflight": F.col("delta")})
+    return running_totals(deltas, [RUN], bucket, ["t"], {"inflight": F.col("delta")})
+
+
+def inflight_peak(log: DataFrame, bucket_seconds: int = 1) -> DataFrame:
+    """Peak concurrency per run and the first instant it is reached.
+
+    A request is in flight on [started_at, finished_at). Each request contributes +1 at its
+    start and -1 at its end; summing the deltas per instant and running them in time order
+    gives the concurrency at every instant (ends and starts at one instant net out, so a
+    zero-length request never counts).
+    """
+    level = inflight(unique_requests(log, [RUN, "started_at", "finished_at"]), bucket_seconds)
     best = level.groupBy(RUN).agg(F.max(F.struct(F.col("inflight"), (-micros("t")).alias("_neg"))).alias("_b"))
     return best.select(
         RUN,
@@ -178,6 +182,22 @@ def inflight_peak(log: DataFrame, bucket_seconds: int = 1) -> DataFrame:
     )
 
 
+def load_latency(log: DataFrame) -> DataFrame:
+    """Per run and load: requests that started at it, failures among them, and mean latency.
+
+    The load is the number of other requests in flight at a request's start. Of requests that
+    start together each counts for the others, and one of zero length for none.
+    """
+    reqs = unique_requests(log, [RUN, "started_at", "finished_at", "status", "duration"])
+    # Requests of one instant share their load, so they are combined before the join.
+    lasting = (F.col("finished_at") > F.col("started_at")).cast("int").alias("_self")
+    starts = reqs.groupBy(RUN, F.col("started_at").alias("t"), lasting).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(~is_ok()).alias("_failed"), F.sum("duration").alias("_total")
+    )
+    loads = starts.join(inflight(reqs), [RUN, "t"]).groupBy(RUN, (F.col("inflight") - F.col("_self")).alias("load"))
+    return loads.agg(F.sum("_n").alias("requests"), F.sum("_failed").alias("failed"), (F.sum("_total") / F.sum("_n")).alias("avg_latency"))
+
+
 def error_breakdown(log: DataFrame) -> DataFrame:
     """Per run and error text (null: no error): requests and their share of the run."""
     reqs = unique_requests(log, [RUN, "error"])

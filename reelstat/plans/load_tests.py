@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reelstat.functions.timefn import MICROS_PER_SECOND, floor_micros
 from reelstat.operators import requests as Q
+from reelstat.operators.levels import label_levels
 from reelstat.session import fresh_folder, write_once
 from reelstat.sources.tables import read_table
 
@@ -127,3 +130,18 @@ def autoscaling_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per run: how many pods joined, how long that took, and service before and after."""
     columns = ["run_id", "pod", "status", "started_at", "finished_at", "duration"]
     return Q.autoscaling(write_once(Q.unique_requests(_log(spark, folder), columns), "unique-requests"))
+
+
+def request_latency_levels(spark: SparkSession, folder: str, seconds: int = 10) -> DataFrame:
+    """Periods of steady latency in each load-test run, from means over intervals of ``seconds``."""
+    ok = Q.unique_requests(_log(spark, folder), ["run_id", "status", "finished_at", "duration"]).filter(Q.is_ok())
+    interval = F.timestamp_micros(floor_micros("finished_at", seconds * MICROS_PER_SECOND)).alias("start")
+    series = ok.groupBy("run_id", interval).agg(F.count(F.lit(1)).alias("requests"), F.sum("duration").alias("total"))
+    series = series.withColumn("latency", F.col("total") / F.col("requests"))
+    levels = label_levels(series, ["run_id"], "start", "latency").groupBy("run_id", "level")
+    return levels.agg(F.min("start").alias("level_start"), F.sum("requests").alias("requests"), (F.sum("total") / F.sum("requests")).alias("avg_latency"))
+
+
+def request_load_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run and number of other requests in flight at the start: requests, failures, mean latency."""
+    return Q.load_latency(_log(spark, folder))

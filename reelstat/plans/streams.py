@@ -41,3 +41,9 @@ def kv_stream_snapshot(spark: SparkSession, folder: str, out_dir: str | None = N
     """The key-value snapshot maintained from the write log read as a stream."""
     out_dir = out_dir or fresh_folder(spark, "kv_stream_snapshot")
     return jobs.stream_kv_snapshot(spark, table_path(folder, "kv_writes"), out_dir)
+
+
+def request_client_bursts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Each load-test client's requests grouped into bursts, over a stream of request outcomes."""
+    out_dir = out_dir or fresh_folder(spark, "request_client_bursts")
+    return jobs.stream_client_bursts(spark, table_path(folder, "http_requests"), out_dir)

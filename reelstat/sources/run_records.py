@@ -47,12 +47,15 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def is_json_object(text: str | Column) -> Column:
     """Whether the whole text is one JSON object.
 
-    The parser stops after the first complete value and ignores what follows. Read as the
-    first of two array elements, an object with anything after it no longer parses.
+    The parser stops after the first complete value and ignores what follows. The text is
+    therefore read as the first of two array elements. The second holds the text's digest,
+    which the text cannot contain itself, so it only comes back from its own place.
     """
-    padded = F.concat(F.lit("["), _col(text), F.lit(',{"end":"1"}]'))
+    digest = F.sha2(_col(text), 256)
+    padded = F.concat(F.lit("["), _col(text), F.lit(',{"end":"'), digest, F.lit('"}]'))
     both = F.from_json(padded, "array<map<string,string>>", STRICT_JSON)
-    return F.coalesce((F.size(both) == 2) & F.get(both, F.lit(0)).isNotNull(), F.lit(False))
+    whole = (F.size(both) == 2) & F.get(both, F.lit(0)).isNotNull() & (F.get(both, F.lit(1))["end"] == digest)
+    return F.coalesce(whole, F.lit(False))
 
 
 def parse_record(text: str | Column) -> Column:

@@ -15,13 +15,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.functions.timefn import MICROS_PER_MINUTE, micros, seconds_between, utc_minute
-from reelstat.operators import cleaning, keyed
+from reelstat.functions.timefn import MICROS_PER_MINUTE, MICROS_PER_SECOND, micros, seconds_between, utc_minute
+from reelstat.operators import bursts, cleaning, keyed
 from reelstat.operators.requests import is_ok
 from reelstat.operators.runs import finish_records
 from reelstat.plans.presets import ANALYTIC
+from reelstat.session import write_once
 from reelstat.sources import run_records as rr
-from reelstat.streaming.common import newest_rows, parquet_stream, read_batches, run_available, write_batch
+from reelstat.streaming.common import batch_folder, batch_ids, newest_rows, parquet_stream, read_batches, run_available, write_batch
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -177,6 +178,38 @@ def stream_minute_windows(
     return newest_rows(spark, result_dir, ["run_id", "window_start"])
 
 
+def stream_client_bursts(
+    spark: SparkSession, source: str, out_dir: str, pause: int = 60, lateness: int = 3600, max_files_per_trigger: int = 1, dedupe_horizon: str | None = None
+) -> DataFrame:
+    """Bursts of each client's requests, each written once, when nothing can change it any more.
+
+    Files arrive in ``ingested_at`` order. Once a row of time ``t`` has arrived, requests that
+    finished more than ``lateness`` seconds before ``t`` can only come too late, so bursts that
+    ended another ``pause`` earlier are final. The others stay open: each micro-batch writes
+    them beside its final ones, and the next one reads no more than that. The result is
+    all final bursts and those still open when the input has drained.
+    """
+    final_dir, open_dir = os.path.join(out_dir, "bursts"), os.path.join(out_dir, "open")
+    columns = ["request_id", "run_id", "client", "status", "finished_at", "ingested_at"]
+    requests = unique_request_stream(parquet_stream(spark, source, max_files_per_trigger).select(*columns), dedupe_horizon)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        arrived = bursts.request_groups(bursts.on_time(batch, lateness), pause)
+        earlier = [b for b in batch_ids(session, open_dir) if b < batch_id]
+        if earlier:
+            arrived = arrived.unionByName(session.read.parquet(batch_folder(open_dir, max(earlier))))
+        newest = batch.agg(F.max(micros("ingested_at"))).first()[0]
+        merged = write_once(bursts.merge_bursts(arrived, pause), "merged-bursts")
+        final = F.lit(False) if newest is None else micros("burst_end") < newest - (lateness + pause) * MICROS_PER_SECOND
+        write_batch(merged.filter(final), final_dir, batch_id)
+        write_batch(merged.filter(~final), open_dir, batch_id)
+
+    _start(requests, process, os.path.join(out_dir, "_checkpoint"))
+    still_open = spark.read.parquet(batch_folder(open_dir, max(batch_ids(spark, open_dir))))
+    return read_batches(spark, final_dir).unionByName(still_open)
+
+
 # ---------------------------------------------------------------- key-value writes
 
 

@@ -27,7 +27,7 @@ def test_a_number_followed_by_a_line_break_is_not_a_number(spark):
 
 def test_text_after_an_object_makes_it_invalid(spark):
     good = ['{"a":1}', ' {"a":[1,{"b":2}]} ', "{}"]
-    bad = ['{"a":1}}', '{"a":1} trailing }', '{"a":1} {"b":2}', '{"a":1', "[1]", "null", "", "{'a':1}", None]
+    bad = ['{"a":1}}', '{"a":1} trailing }', '{"a":1} {"b":2}', '{"a":1', "[1]", "null", "", "{'a':1}", None, '{"engine":"pandas"},{}]}', '{"engine":"pandas"},{"x":"1"}] }', '{"a":1},{"end":"1"}]}']
     df = spark.createDataFrame([(t,) for t in good + bad], "t string")
     assert [r[0] for r in df.select(is_json_object("t")).collect()] == [True] * len(good) + [False] * len(bad)
 
