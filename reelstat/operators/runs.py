@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.functions.numeric import clamp01
+from reelstat.functions.timefn import seconds_between
 from reelstat.sources import run_records as rr
 
 CONFIG = ("workload", "engine", "executors")
@@ -203,3 +204,33 @@ def outlier_jobs(runs: DataFrame, factor: float = 1.25, accuracy: int = 10_000,
         "median_warm_seconds",
         (F.col("warm_seconds") / F.col("median_warm_seconds")).alias("ratio"),
     )
+
+
+def log_report(lines: DataFrame, job: str = "job_id") -> DataFrame:
+    """Per job, what its driver log tells: executors, start-up time, lost tasks, printed run times
+    and whether it left a result record.
+
+    A run line reads ``Spark run 2: 3.5 s`` or ``Pandas run 2: 3.5 s``. If a run is printed
+    twice, the later line counts.
+    """
+    run = F.regexp_extract("line", r"\A\uFEFF?(?:Spark|Pandas) run ([0-9]{1,9}): [0-9]+(?:\.[0-9]+)? s\r?\z", 1)
+    seconds = F.regexp_extract("line", r" run [0-9]{1,9}: ([0-9]+(?:\.[0-9]+)?) s", 1).cast("double")
+    registered, lost = F.col("line").contains("Registered executor"), F.col("line").contains("Lost task")
+    own = lines.select(job, "line_no", "line", "logged_at").dropDuplicates([job, "line_no"])
+    marked = own.select(job, "line_no", "logged_at", registered.alias("_up"), lost.alias("_lost"), F.when(run != "", run.cast("bigint")).alias("_run"), seconds.alias("_s"))
+    events = marked.groupBy(job).agg(
+        F.count_if("_up").alias("executors_registered"),
+        seconds_between(F.min(F.when(F.col("_up"), F.col("logged_at"))), F.min("logged_at")).alias("startup_seconds"),
+        F.count_if("_lost").alias("lost_tasks"),
+    )
+    latest = marked.filter(F.col("_run").isNotNull()).groupBy(job, "_run").agg(F.max_by("_s", "line_no").alias("_s"))
+    runs_seconds = F.transform(F.array_sort(F.collect_list(F.struct("_run", "_s"))), lambda r: r["_s"])
+    timed = latest.groupBy(job).agg(runs_seconds.alias("runs_seconds"))
+    records = extract_results(own).select(job, F.col("parsed").alias("has_record"))
+    found = events.join(timed, job, "left").join(records, job, "left")
+    listed = F.coalesce("runs_seconds", F.array().cast("array<double>"))
+    total = F.aggregate(listed, F.lit(0.0), lambda a, x: a + x)
+    return found.select(
+        job, "executors_registered", "startup_seconds", "lost_tasks", listed.alias("runs_seconds"),
+        F.when(F.size(listed) > 0, total / F.size(listed)).alias("average_seconds"), F.coalesce("has_record", F.lit(False)).alias("has_record"),
+    )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from reelstat.functions.numeric import SCORE_SCALE, exact_mean, round_half_up_ratio, to_units
 from reelstat.functions.text import DEFAULT_EXCLUDED_PARTS, tag_multiplicities, tag_parts, unordered_pairs
 from reelstat.operators.ranking import top_k_per_group, top_n
+from reelstat.session import write_once
 
 
 def explode_tags(
@@ -173,3 +174,30 @@ def tag_distinct_approx(
     """
     pairs = explode_tags(df, tag_col, [id_col], out, sep, exclude)
     return pairs.groupBy(out).agg(F.approx_count_distinct(id_col, rsd).alias(f"approx_{id_col.replace('_id', '')}_count"))
+
+
+def character_pairs(text: str, first: str = "\u4e00", last: str = "\u9fff") -> Column:
+    """Distinct pairs of neighbouring characters that both lie between ``first`` and ``last``."""
+    places = F.sequence(F.lit(1), F.greatest(F.length(text) - 1, F.lit(1)))
+    pairs = F.transform(places, lambda i: F.substring(F.col(text), i, F.lit(2)))
+    return F.array_distinct(F.filter(pairs, lambda p: p.rlike(f"^[{first}-{last}]{{2}}$")))
+
+
+def tag_keywords(df: DataFrame, tag_col: str, out: str, text: str, k: int, sep: str = "/", exclude: Iterable[str] = DEFAULT_EXCLUDED_PARTS) -> DataFrame:
+    """Per tag, the ``k`` character pairs that are frequent in its rows' texts and rare elsewhere.
+
+    A pair scores the share of the tag's rows that have it, times the logarithm of how rare
+    it is among all rows. Each row names a tag and a pair once. Counts combine per map task,
+    and the number of different pairs is bounded by the characters.
+    """
+    own = F.array_distinct(tag_parts(tag_col, sep, exclude))
+    rows = write_once(df.select(own.alias("_tags"), character_pairs(text).alias("_pairs")), "text-pairs")
+    everywhere = rows.select(F.explode("_pairs").alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("_with"))
+    sizes = rows.select(F.explode("_tags").alias(out)).groupBy(out).agg(F.count(F.lit(1)).alias("_rows"))
+    both = rows.select(F.explode("_tags").alias(out), "_pairs").select(out, F.explode("_pairs").alias("pair"))
+    counts = both.groupBy(out, "pair").agg(F.count(F.lit(1)).alias("movie_count"))
+    rare = F.log(F.lit(rows.count()) / F.col("_with"))
+    score = F.round(F.col("movie_count") / F.col("_rows") * rare, 6).alias("score")
+    scored = counts.join(everywhere, "pair").join(sizes, out).select(out, "pair", "movie_count", score)
+    ranked = top_k_per_group(scored, [out], [F.desc("score"), F.col("pair").asc()], k, "keyword_rank")
+    return ranked.select(out, "keyword_rank", "pair", "movie_count", "score")

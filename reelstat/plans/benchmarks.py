@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from reelstat.functions.parsing import strip_bom
 from reelstat.operators import runs as R
 from reelstat.plans import catalog
-from reelstat.session import executor_count, fresh_folder
+from reelstat.operators.resampling import speedup_interval
+from reelstat.session import executor_count, fresh_folder, write_once
 from reelstat.sources import run_records as rr
 from reelstat.sources.files import read_documents
 from reelstat.sources.tables import read_table
@@ -182,3 +183,21 @@ def run_outlier_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark jobs whose warm runs are more than 25 % slower than their configuration's
     median job, to spot noisy or misconfigured submissions."""
     return R.outlier_jobs(read_table(spark, folder, "bench_runs"))
+
+
+def run_speedup_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """Speedup over pandas per workload and executors, with its 95 % interval from resampled jobs."""
+    return speedup_interval(write_once(run_summary(spark, folder), "run-summary"))
+
+
+def driver_log_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Start-up time, lost tasks and printed run times of every benchmark job, from its driver log.
+
+    Writes the report and, as ``unrecorded``, the jobs that ran but left no result record.
+    """
+    out_dir = out_dir or fresh_folder(spark, "driver_log_report")
+    R.log_report(read_table(spark, folder, "job_logs")).write.mode("overwrite").parquet(os.path.join(out_dir, "report"))
+    report = spark.read.parquet(os.path.join(out_dir, "report"))
+    unrecorded = report.filter((F.size("runs_seconds") > 0) & ~F.col("has_record"))
+    unrecorded.write.mode("overwrite").parquet(os.path.join(out_dir, "unrecorded"))
+    return report

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelstat.operators import cleaning, profiling, tags
 from reelstat.operators.components import connected_components
+from reelstat.operators.dependencies import dependencies
 from reelstat.operators.model import feature_frame, fit_and_predict
 from reelstat.operators.periods import above_period_mean, bucket, period_trend, top_per_period
 from reelstat.operators.ranking import top_n
@@ -320,3 +321,14 @@ def country_decade_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Per production country and release decade: distinct movies and exact mean score."""
     cat = analytic_catalog(spark, folder, ["movie_id", "rating_score", "countries", "year"]).withColumn("decade", bucket("year"))
     return tags.tag_stats(cat, "countries", "country", votes_col=None, group_by=["decade"])
+
+
+def catalog_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each raw catalog column follows from any other one or two, to find keys and contradictions."""
+    return dependencies(raw_catalog(spark, folder), CATALOG_COLUMNS)
+
+
+def genre_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` character pairs that best characterise the summaries of each genre."""
+    movies = analytic_catalog(spark, folder, ["movie_id", "genres", "summary"]).filter(F.col("summary").isNotNull())
+    return tags.tag_keywords(movies, "genres", "genre", "summary", k)

@@ -223,3 +223,30 @@ def catalog_daily_loads(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("movies", F.lit(0)).alias("movies"),
         F.coalesce("new_movies", F.lit(0)).alias("new_movies"),
     )
+
+
+# ---------------------------------------------------------------- coverage of the loads
+
+
+def store_day_summaries(raw: DataFrame, table_dir: str, precision: int = 14) -> None:
+    """Write one sketch of the distinct movie ids per UTC load day, replacing that day's earlier one."""
+    days = raw.groupBy(utc_date("loaded_at").alias("load_day")).agg(F.hll_sketch_agg("movie_id", precision).alias("sketch"))
+    days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_day").parquet(table_dir)
+
+
+def coverage_from_summaries(spark: SparkSession, table_dir: str, periods: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """Distinct movies loaded in the ``days`` that end with each load day, from the stored sketches alone."""
+    stored = spark.read.parquet(table_dir).select(F.col("load_day").cast("date").alias("load_day"), "sketch")
+    # Each day's sketch goes to the periods that it lies in; those ending on days without a load are left out.
+    lengths = F.array(*[F.lit(p) for p in periods])
+    reached = stored.select("sketch", "load_day", F.explode(lengths).alias("days"))
+    reached = reached.select("sketch", "days", F.explode(F.expr("transform(sequence(0, days - 1), i -> date_add(load_day, i))")).alias("load_day"))
+    merged = reached.join(stored.select("load_day"), "load_day", "left_semi").groupBy("load_day", "days").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return merged.select("load_day", "days", F.hll_sketch_estimate("sketch").alias("approx_movies"))
+
+
+def catalog_coverage_approx(spark: SparkSession, folder: str, table_dir: str | None = None) -> DataFrame:
+    """Approximate distinct movies that the loads of the last 1, 7 and 28 days covered."""
+    table_dir = table_dir or fresh_folder(spark, "catalog_coverage_approx")
+    store_day_summaries(catalog.raw_catalog(spark, folder), table_dir)
+    return coverage_from_summaries(spark, table_dir)
