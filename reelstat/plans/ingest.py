@@ -19,7 +19,7 @@ from reelstat.operators.cleaning import REASON, CleaningSpec, classify, keep_fir
 from reelstat.plans.jobs import write_analyses
 from reelstat.plans.presets import CATALOG_COLUMNS, NUMBER_TYPES, SCORE_RANGE, UNKNOWN_EN, YEAR_RANGE
 from reelstat.session import fresh_folder, list_subfolders
-from reelstat.sources.catalog_csv import scan_catalog_columns, scan_catalog_files
+from reelstat.sources.catalog_csv import scan_catalog_columns, scan_catalog_files, scan_catalog_paths
 from reelstat.sources.files import read_documents
 from reelstat.sources.tables import read_table
 
@@ -93,18 +93,27 @@ def quarantined_records(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_records(spark, table_dir, REJECTED).select(*KEYS, F.col(REASON).alias("reason"))
 
 
-def catalog_of_files(files: DataFrame) -> DataFrame:
-    """One catalog from export files (``file_id, content, exported_at``): each movie keeps its
-    first valid record by export time, file and place in the file."""
-    records = classify_records(scan_catalog_files(files)).filter(F.col(REASON).isNull())
+def catalog_of_records(records: DataFrame, files: DataFrame) -> DataFrame:
+    """One catalog from export records: each movie keeps its first valid one by its file's
+    ``exported_at``, then file and place in the file."""
+    valid = classify_records(records).filter(F.col(REASON).isNull())
     times = files.groupBy("file_id").agg(F.min("exported_at").alias("exported_at"))
-    arrived = records.join(times, "file_id").withColumn("arrival", F.struct("exported_at", *KEYS))
+    arrived = valid.join(times, "file_id").withColumn("arrival", F.struct("exported_at", *KEYS))
     return keep_first(arrived.select("arrival", *CATALOG_COLUMNS), "movie_id", "arrival").select(*CATALOG_COLUMNS)
 
 
+def catalog_of_files(files: DataFrame) -> DataFrame:
+    """One catalog from export files (``file_id, content, exported_at``)."""
+    return catalog_of_records(scan_catalog_files(files), files)
+
+
 def analyse_csv_paths(spark: SparkSession, paths: str | Sequence[str], out_dir: str) -> DataFrame:
-    """Clean the CSV export files at ``paths`` into one catalog and write the five analyses."""
-    return write_analyses(spark, catalog_of_files(read_documents(spark, paths)), out_dir)
+    """Clean the CSV export files at ``paths`` into one catalog and write the five analyses.
+
+    Files may be of any size: each is read by many tasks.
+    """
+    catalog = catalog_of_records(scan_catalog_paths(spark, paths), read_documents(spark, paths))
+    return write_analyses(spark, catalog, out_dir)
 
 
 def catalog_csv_analysis(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
