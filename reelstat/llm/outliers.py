@@ -3,8 +3,9 @@
 Each text's statistics become a vector: its mean word length and its shares of symbols, of
 repeated lines and of repeated words, on logarithmic scales. Per language and source, the
 minimum-covariance-determinant estimate finds the centre and spread of the most compact
-three quarters of the vectors: starting from medians, it repeatedly keeps the vectors of
-smallest Mahalanobis distance and estimates anew from them. A text far from its group's
+three quarters of the vectors: from several starts, it repeatedly keeps the vectors of
+smallest Mahalanobis distance and estimates anew from them, and the start with the smallest
+determinant wins. A text far from its group's
 centre by that distance is rejected.
 
 Only built-in expressions are used. Group estimates are tables of one row per group.
@@ -22,12 +23,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstat.operators.ranking import top_k_per_group
 from reelstat.session import write_once
 
 WINDOW = 8
 LEAST_GROUP = 60
 CORE = 0.75
-ROUNDS = 4
+STARTS = 4
+START_VECTORS = 12
+TRIAL_ROUNDS = 2
+ROUNDS = 3
 # Chi-square of four degrees of freedom: its median, and the value that 1 in 10,000 exceeds.
 MEDIAN, CUT = 3.357, 23.51
 # Least standard deviation of each coordinate, so that a statistic that is nearly always
@@ -119,24 +124,51 @@ def _distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     return near.withColumn("d", total).select(*rows.columns, "d")
 
 
-def robust_estimates(rows: DataFrame) -> DataFrame:
-    """Centre and Cholesky factor per ``cell`` of the vectors ``x0`` to ``x3``."""
-    middle = rows.groupBy("cell").agg(*[F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], F.lit(1000)).alias(f"q{i}") for i in range(SIZE)])
+def _estimate(core: DataFrame) -> DataFrame:
+    """Centre, Cholesky factor and ``size`` (logarithm of its determinant) of each ``cell``'s vectors."""
+    pairs = [(i, j) for i in range(SIZE) for j in range(i + 1)]
+    sums = core.groupBy("cell").agg(*[F.avg(f"x{i}").alias(f"m{i}") for i in range(SIZE)], *[F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i, j in pairs])
+    cov = [[F.col(f"c{i}{j}") + F.lit(FLOORS[i] ** 2 if i == j else 0.0) for j in range(i + 1)] for i in range(SIZE)]
+    for name, value in _root(cov).items():
+        sums = sums.withColumn(name, value)
+    return sums.drop(*[f"c{i}{j}" for i, j in pairs]).withColumn("size", sum((F.log(f"l{i}{i}") for i in range(SIZE)), F.lit(0.0)))
+
+
+def _refine(rows: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Estimates from the ``CORE`` of each cell's vectors that is nearest to the given ones."""
+    near = _distance(rows, estimates)
+    limits = write_once(near.groupBy("cell").agg(F.percentile_approx("d", F.lit(CORE), F.lit(1000)).alias("limit")), "core-limits")
+    return write_once(_estimate(near.join(limits, "cell").filter(F.col("d") <= F.col("limit"))), "core-estimates")
+
+
+def _starts(rows: DataFrame) -> DataFrame:
+    """First estimates: medians and quartiles for start 0, a few vectors chosen by hash for the others."""
+    first = rows.filter("start = 0")
+    middle = first.groupBy("cell").agg(*[F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], F.lit(1000)).alias(f"q{i}") for i in range(SIZE)])
     spread = lambda i: F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(FLOORS[i]))
-    start = [F.col(f"q{i}")[1].alias(f"m{i}") for i in range(SIZE)]
-    start += [(spread(i) if i == j else F.lit(0.0)).alias(f"l{i}{j}") for i in range(SIZE) for j in range(i + 1)]
-    estimates = write_once(middle.select("cell", *start), "start-estimates")
+    known = [F.col(f"q{i}")[1].alias(f"m{i}") for i in range(SIZE)]
+    known += [(spread(i) if i == j else F.lit(0.0)).alias(f"l{i}{j}") for i in range(SIZE) for j in range(i + 1)]
+    chosen = top_k_per_group(rows.filter("start > 0"), ["cell"], [F.xxhash64(*rows.columns)], START_VECTORS, "place")
+    return write_once(middle.select("cell", *known).unionByName(_estimate(chosen).drop("size")), "start-estimates")
+
+
+def robust_estimates(rows: DataFrame) -> DataFrame:
+    """Centre and Cholesky factor per ``cell`` of the vectors ``x0`` to ``x3``.
+
+    Refining can end in a core that is not the most compact one. Several starts are therefore
+    refined a little, and the one whose covariance has the smallest determinant goes on.
+    """
+    start = F.explode(F.sequence(F.lit(0), F.lit(STARTS - 1))).alias("start")
+    tried = rows.withColumnRenamed("cell", "home").select("*", start).withColumn("cell", F.xxhash64("home", "start"))
+    estimates = _starts(tried)
+    for _ in range(TRIAL_ROUNDS):
+        estimates = _refine(tried, estimates)
+    homes = tried.select("cell", "home").distinct()
+    best = estimates.join(homes, "cell").drop("cell").groupBy("home").agg(F.min_by(F.struct(*[c for c in estimates.columns if c != "cell"]), "size").alias("best"))
+    estimates = write_once(best.select(F.col("home").alias("cell"), "best.*"), "best-estimates")
     for _ in range(ROUNDS):
-        near = _distance(rows, estimates)
-        limits = write_once(near.groupBy("cell").agg(F.percentile_approx("d", F.lit(CORE), F.lit(1000)).alias("limit")), "core-limits")
-        core = near.join(limits, "cell").filter(F.col("d") <= F.col("limit"))
-        pairs = [(i, j) for i in range(SIZE) for j in range(i + 1)]
-        sums = core.groupBy("cell").agg(*[F.avg(f"x{i}").alias(f"m{i}") for i in range(SIZE)], *[F.covar_pop(f"x{i}", f"x{j}").alias(f"c{i}{j}") for i, j in pairs])
-        cov = [[F.col(f"c{i}{j}") + F.lit(FLOORS[i] ** 2 if i == j else 0.0) for j in range(i + 1)] for i in range(SIZE)]
-        for name, value in _root(cov).items():
-            sums = sums.withColumn(name, value)
-        estimates = write_once(sums.drop(*[f"c{i}{j}" for i, j in pairs]), "core-estimates")
-    return estimates
+        estimates = _refine(rows, estimates)
+    return estimates.drop("size")
 
 
 def judge_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang", source: str = "source") -> DataFrame:

@@ -75,3 +75,15 @@ def test_estimates_ignore_a_minority_far_away(spark):
     found = outliers.robust_estimates(spark.createDataFrame(rows, "cell int, x0 double, x1 double, x2 double, x3 double")).first()
     assert all(abs(found[f"m{i}"]) < 0.3 for i in range(4))
     assert all(found[f"l{i}{i}"] < 1.5 for i in range(4))
+
+
+def test_another_start_wins_where_medians_mislead(spark, monkeypatch):
+    """Outliers near both medians, but off the line on which the other vectors lie."""
+    rng = np.random.default_rng(1)
+    along = rng.uniform(-10, 10, 760)
+    line = np.stack([along, along + rng.normal(0, 0.3, 760), *rng.normal(0, 1, (2, 760))], axis=1)
+    off = np.stack([rng.normal(7, 0.5, 240), rng.normal(-7, 0.5, 240), *rng.normal(0, 1, (2, 240))], axis=1)
+    rows = spark.createDataFrame([(1, i, *map(float, x)) for i, x in enumerate(np.concatenate([line, off]))], "cell int, id int, x0 double, x1 double, x2 double, x3 double")
+    assert outliers.robust_estimates(rows).first().l11 < 0.6
+    monkeypatch.setattr(outliers, "STARTS", 1)
+    assert outliers.robust_estimates(rows).first().l11 > 3
