@@ -34,7 +34,8 @@ from reelstat.operators.components import component_labels
 from reelstat.session import write_once
 
 HASH_SEED = 42
-LEAF = 256
+LEAF = 16
+BLOCK = 1024
 
 
 def fingerprint(text: str | None, words: int = 4) -> int:
@@ -101,8 +102,8 @@ def _search(node, points: np.ndarray, queries: np.ndarray, distance: int, labels
         return _search(outer, points, queries[away > radius - distance], distance, labels)
     for i in range(0, len(queries), 4096):
         some = queries[i : i + 4096]
-        for j in range(0, len(node), LEAF):
-            leaf = node[j : j + LEAF]
+        for j in range(0, len(node), BLOCK):
+            leaf = node[j : j + BLOCK]
             at, to = np.nonzero(np.bitwise_count(points[some][:, None] ^ points[leaf]) <= distance)
             labels = _merge(labels, some[at], leaf[to])
     return labels

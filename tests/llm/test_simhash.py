@@ -73,3 +73,11 @@ def test_groups_of_documents(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 5, 5, 7]
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_trees_compare_far_fewer_pairs_than_brute_force(monkeypatch):
+    points = np.random.default_rng(1).integers(0, 2**51, 2000, dtype=np.uint64)
+    compared = []
+    monkeypatch.setattr(simhash.np, "bitwise_count", lambda x, count=np.bitwise_count: compared.append(x.size) or count(x))
+    assert simhash.linked_classes(points, 4).tolist() == list(range(2000))
+    assert sum(compared) < 0.5 * 2000**2
