@@ -36,7 +36,8 @@ from reelstat.session import publish_file
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED = 400_000
 # Long stretches of Unicode's White_Space: the split pattern would run out of stack on them.
-LONG_GAP = re.compile(r"([\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,})")
+LONG_GAP_CHARS = 10_000
+LONG_GAP = re.compile(r"([\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,})" % LONG_GAP_CHARS)
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -158,6 +159,9 @@ class Encoder:
         self.known: dict[str, bytes | None] = {}
 
     def _merged(self, text: str) -> bytes:
+        # A long gap has white space for a while after some multiple of half its length.
+        if len(text) < LONG_GAP_CHARS or not any(text[i : i + 9].isspace() for i in range(0, len(text), LONG_GAP_CHARS // 2)):
+            return np.array(self.merges.encode_ordinary(text), "<u4").tobytes()
         first, *others = LONG_GAP.split(text)
         ids = self.merges.encode_ordinary(first)
         for gap, word in zip(others[::2], others[1::2], strict=True):
