@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstat.plans import benchmarks, catalog, films, ingest, jobs, kv_store, load_tests, streams, text
+from reelstat.plans import benchmarks, catalog, films, ingest, jobs, kv_store, load_tests, refresh, streams, text
 
 JobFn = Callable[[SparkSession, str], DataFrame]
 
@@ -24,7 +24,7 @@ def available_jobs() -> dict[str, JobFn]:
     """Every public job of the plans modules that takes ``(spark, folder)`` and returns one
     DataFrame."""
     found: dict[str, JobFn] = {}
-    for module in (catalog, films, jobs, ingest, benchmarks, load_tests, kv_store, streams, text):
+    for module in (catalog, films, jobs, ingest, benchmarks, load_tests, kv_store, refresh, streams, text):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -125,15 +125,15 @@ def valid_loads(raw: DataFrame) -> DataFrame:
     return flagged.filter(F.col(cleaning.REASON).isNull()).select(*UPSERT_COLUMNS, "src_row")
 
 
-def upsert(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge a batch into the table by movie_id: the latest loaded_at wins, ties to the
+def upsert(current: DataFrame | None, batch: DataFrame, keys: Sequence[str] = ("movie_id",)) -> DataFrame:
+    """Merge a batch into the table by ``keys``: the latest loaded_at wins, ties to the
     larger src_row. Associative, commutative and idempotent, so batch boundaries and
     reruns do not change the result."""
     union = batch if current is None else current.unionByName(batch)
     rest = [c for c in UPSERT_COLUMNS if c not in ("movie_id", "loaded_at")]
     best = F.max(F.struct("loaded_at", "src_row", *rest)).alias("_w")
-    merged = union.groupBy("movie_id").agg(best)
-    return merged.select("movie_id", *[F.col(f"_w.{c}").alias(c) for c in ("loaded_at", "src_row", *rest)])
+    merged = union.groupBy(*keys).agg(best)
+    return merged.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in ("loaded_at", "src_row", *rest)])
 
 
 def merge_version(spark: SparkSession, table_dir: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
