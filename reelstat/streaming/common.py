@@ -46,9 +46,9 @@ def batch_ids(spark: SparkSession, table_dir: str) -> list[int]:
     return [int(n.split("=", 1)[1]) for n in list_subfolders(spark, table_dir) if n.startswith("batch=")]
 
 
-def read_batches(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    """Rows of all batch folders (only those with id < ``before`` when given), or None."""
-    ids = [b for b in batch_ids(spark, table_dir) if before is None or b < before]
+def read_batches(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """Rows of all batch folders, or None."""
+    ids = batch_ids(spark, table_dir)
     if not ids:
         return None
     return spark.read.parquet(*[batch_folder(table_dir, b) for b in ids])

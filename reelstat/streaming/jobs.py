@@ -44,22 +44,24 @@ def _start(stream: DataFrame, fn: BatchFn, checkpoint: str, mode: str = "append"
 def stream_clean_catalog(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Clean raw catalog rows as they arrive, emitting each movie once.
 
-    Each micro-batch is cleaned like the whole catalog and loses the movies that earlier
-    batches emitted, of which only the ids are read. A replayed batch compares with the
-    batches before it and overwrites its own folder, so a restart neither repeats nor loses
-    a movie. Files are expected in arrival (``src_row``) order.
+    The checkpointed state holds the ids of all movies so far and nothing else of them: a
+    streaming dedupe on the id column yields the ids that are new, and these travel beside the
+    valid rows of the same micro-batch, whose first row of each new id is written. Earlier
+    output is never read. A replayed batch starts from the state before it and overwrites its
+    own folder, so a restart neither repeats nor loses a movie. Files are expected in arrival
+    (``src_row``) order.
     """
     rows_dir = os.path.join(out_dir, "rows")
+    flagged = cleaning.classify(parquet_stream(spark, source, max_files_per_trigger), ANALYTIC)
+    valid = flagged.filter(F.col(cleaning.REASON).isNull()).select("movie_id", F.struct("src_row", *ANALYTIC.output).alias("row"))
+    new_ids = valid.select("movie_id").dropDuplicates(["movie_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = cleaning.clean(batch, ANALYTIC)
-        emitted = read_batches(batch.sparkSession, rows_dir, before=batch_id)
-        if emitted is not None:
-            seen = emitted.select(F.col("movie_id").alias("seen_id"))
-            fresh = fresh.join(seen, F.col("movie_id").eqNullSafe(F.col("seen_id")), "left_anti")
-        write_batch(fresh, rows_dir, batch_id)
-
-    _start(parquet_stream(spark, source, max_files_per_trigger), process, os.path.join(out_dir, "_checkpoint"))
+        # One row of each new id has no ``row``. An aggregate, not a join: the state may be read only once.
+        firsts = batch.groupBy("movie_id").agg(F.min("row").alias("row"), F.max(F.col("row").isNull()).alias("new"))
+        write_batch(firsts.filter("new").select("row.*").drop("src_row"), rows_dir, batch_id)
+
+    _start(valid.unionByName(new_ids, allowMissingColumns=True), process, os.path.join(out_dir, "_checkpoint"))
     return read_batches(spark, rows_dir)
 
 

@@ -68,6 +68,22 @@ def test_catalog_stream_restart(spark, sf, landing):
     assert rows(result) == rows(catalog.analytic_catalog_of(raw))
 
 
+def test_catalog_stream_remembers_movies_without_its_output(spark, sf, landing):
+    raw = catalog.raw_catalog(spark, sf)
+    middle = raw.agg(F.avg("src_row")).first()[0]
+    early, late = raw.filter(F.col("src_row") <= middle), raw.filter(F.col("src_row") > middle)
+    watched, out = str(landing / "arriving"), str(landing / "kept")
+    early.repartition(3).write.parquet(watched)
+    first = S.stream_clean_catalog(spark, watched, out, max_files_per_trigger=10)
+    emitted = rows(first)
+    assert emitted == rows(catalog.analytic_catalog_of(early))
+    # Replace what was written by an empty table: only the state still knows these movies.
+    spark.createDataFrame([], first.schema).write.mode("overwrite").parquet(f"{out}/rows/batch=000000000")
+    late.repartition(2).write.mode("append").parquet(watched)
+    again = S.stream_clean_catalog(spark, watched, out, max_files_per_trigger=10)
+    assert sorted(emitted + rows(again), key=repr) == sorted(rows(catalog.analytic_catalog_of(raw)), key=repr)
+
+
 def test_log_stream_restart(spark, sf, landing):
     logs = spark.read.parquet(f"{sf}/job_logs.parquet")
     folders = stage(logs, str(landing / "staged"), 3, "line_no")
