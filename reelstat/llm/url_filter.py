@@ -29,7 +29,6 @@ from reelstat.session import write_once
 
 SIZE = 4  # a character and the three before it
 START = "\x02"
-SALTS = 16
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -100,10 +99,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], key: str = "p
         return _verdicts(ruled.withColumn("score", F.lit(0.0)), 0.0, key)
 
     ratio = _log_likelihood("good", sums[0], sums[1]) - _log_likelihood("bad", sums[2], sums[3])
-    # Some strings stand in nearly every URL; copies of the small table spread them over tasks.
-    table = counts.select("gram", ratio.alias("ratio")).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = spread.withColumn("salt", F.pmod(F.xxhash64("place"), F.lit(SALTS)).cast("int"))
-    scores = write_once(salted.join(table, ["gram", "salt"]).groupBy("place").agg(F.avg("ratio").alias("score"), F.first("verdict").alias("known"), F.first("counted").alias("counted")), "url-scores")
+    # Some strings stand in nearly every URL. Spark sends a small table to all tasks and splits the rows of such a string beyond that.
+    table = write_once(counts.select("gram", ratio.alias("ratio")), "url-odds")
+    scores = write_once(spread.join(table, "gram").groupBy("place").agg(F.avg("ratio").alias("score"), F.first("verdict").alias("known"), F.first("counted").alias("counted")), "url-scores")
     cut = scores.filter("not counted and known = 'allow'").agg(F.percentile_approx("score", F.lit(lost), F.lit(10_000))).first()[0]
     return _verdicts(ruled.join(scores.select("place", "score"), "place", "left"), min(0.0, cut or 0.0), key)
 
