@@ -16,11 +16,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelstat.session import list_subfolders
 
+BATCH_BYTES = 1 << 30
 
-def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A stream of the rows of Parquet files arriving at ``path`` (folder, file or glob)."""
+
+def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the rows of Parquet files arriving at ``path`` (folder, file or glob).
+
+    A micro-batch takes the waiting files up to ``BATCH_BYTES``, or ``max_files_per_trigger``
+    files if that is given. Every micro-batch opens and commits the whole state, whatever its
+    size, so a backlog of many small files should not become as many micro-batches.
+    """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is None:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    else:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if path.endswith(".parquet"):
         # The file stream source takes a non-glob path as its own base path, which must be
         # a folder; a one-file glob ("[m]ovies.parquet") with the folder as base works.

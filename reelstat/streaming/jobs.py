@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.timefn import MICROS_PER_MINUTE, MICROS_PER_SECOND, micros, seconds_between, utc_minute
@@ -181,7 +181,13 @@ def stream_minute_windows(
 
 
 def stream_client_bursts(
-    spark: SparkSession, source: str, out_dir: str, pause: int = 60, lateness: int = 3600, max_files_per_trigger: int = 1, dedupe_horizon: str | None = None
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    pause: int = 60,
+    lateness: int = 3600,
+    max_files_per_trigger: int | None = None,
+    dedupe_horizon: str | None = None,
 ) -> DataFrame:
     """Bursts of each client's requests, each written once, when nothing can change it any more.
 
@@ -197,12 +203,15 @@ def stream_client_bursts(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        arrived = bursts.request_groups(bursts.on_time(batch, lateness), pause)
+        # Observed while the bursts are written: reading the batch again would repeat its dedupe.
+        arrival = Observation()
+        seen = batch.observe(arrival, F.max(micros("ingested_at")).alias("newest"))
+        arrived = bursts.request_groups(bursts.on_time(seen, lateness), pause)
         earlier = [b for b in batch_ids(session, open_dir) if b < batch_id]
         if earlier:
             arrived = arrived.unionByName(session.read.parquet(batch_folder(open_dir, max(earlier))))
-        newest = batch.agg(F.max(micros("ingested_at"))).first()[0]
         merged = write_once(bursts.merge_bursts(arrived, pause), "merged-bursts")
+        newest = arrival.get["newest"]
         final = F.lit(False) if newest is None else micros("burst_end") < newest - (lateness + pause) * MICROS_PER_SECOND
         write_batch(merged.filter(final), final_dir, batch_id)
         write_batch(merged.filter(~final), open_dir, batch_id)

@@ -12,6 +12,7 @@ from reelstat.operators import requests as Q
 from reelstat.operators.runs import extract_results
 from reelstat.plans import catalog
 from reelstat.streaming import jobs as S
+from reelstat.streaming.common import batch_ids
 
 
 def stage(df, landing: str, parts: int, order: str) -> list[str]:
@@ -144,3 +145,18 @@ def test_request_summary_with_bounded_dedupe_state(spark, sf, landing):
     got = {r.run_id: (r.requests, r.ok, r.failed) for r in summary.collect()}
     want = {r.run_id: (r.requests, r.ok, r.failed) for r in Q.load_test_report(log).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize(
+    "job, table, written",
+    [
+        (S.stream_client_bursts, "http_requests", "open"),
+    ],
+)
+def test_waiting_files_share_a_batch(spark, sf, landing, job, table, written):
+    some = spark.read.parquet(f"{sf}/{table}.parquet").limit(600)
+    some.repartition(6).write.parquet(str(landing / "many"))
+    some.coalesce(1).write.parquet(str(landing / "one"))
+    many, one = (job(spark, str(landing / files), str(landing / f"from-{files}")) for files in ("many", "one"))
+    assert batch_ids(spark, str(landing / "from-many" / written)) == [0]
+    assert sorted(map(tuple, many.collect()), key=repr) == sorted(map(tuple, one.collect()), key=repr)
