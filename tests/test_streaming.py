@@ -151,6 +151,7 @@ def test_request_summary_with_bounded_dedupe_state(spark, sf, landing):
     "job, table, written",
     [
         (S.stream_client_bursts, "http_requests", "open"),
+        (S.stream_minute_windows, "http_requests", "windows"),
     ],
 )
 def test_waiting_files_share_a_batch(spark, sf, landing, job, table, written):
