@@ -107,7 +107,7 @@ def unique_request_stream(reqs: DataFrame, dedupe_horizon: str | None) -> DataFr
 
 
 def stream_request_summary(
-    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int = 1, dedupe_horizon: str | None = None
+    spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None, dedupe_horizon: str | None = None
 ) -> DataFrame:
     """Per-run load-test totals kept up to date as request outcomes arrive.
 
