@@ -41,7 +41,7 @@ def _start(stream: DataFrame, fn: BatchFn, checkpoint: str, mode: str = "append"
 # ---------------------------------------------------------------- catalog rows
 
 
-def stream_clean_catalog(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_clean_catalog(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Clean raw catalog rows as they arrive, emitting each movie once.
 
     The checkpointed state holds the ids of all movies so far and nothing else of them: a

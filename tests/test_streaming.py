@@ -153,6 +153,7 @@ def test_request_summary_with_bounded_dedupe_state(spark, sf, landing):
         (S.stream_client_bursts, "http_requests", "open"),
         (S.stream_minute_windows, "http_requests", "windows"),
         (S.stream_request_summary, "http_requests", "summary"),
+        (S.stream_clean_catalog, "movies_raw", "rows"),
     ],
 )
 def test_waiting_files_share_a_batch(spark, sf, landing, job, table, written):
