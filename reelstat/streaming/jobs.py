@@ -224,7 +224,7 @@ def stream_client_bursts(
 # ---------------------------------------------------------------- key-value writes
 
 
-def stream_kv_snapshot(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_kv_snapshot(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the store snapshot from the write log as it arrives.
 
     A streaming aggregate keeps, per key, the write with the largest seq in the checkpointed

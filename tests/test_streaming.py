@@ -154,6 +154,7 @@ def test_request_summary_with_bounded_dedupe_state(spark, sf, landing):
         (S.stream_minute_windows, "http_requests", "windows"),
         (S.stream_request_summary, "http_requests", "summary"),
         (S.stream_clean_catalog, "movies_raw", "rows"),
+        (S.stream_kv_snapshot, "kv_writes", "updates"),
     ],
 )
 def test_waiting_files_share_a_batch(spark, sf, landing, job, table, written):
