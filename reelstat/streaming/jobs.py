@@ -68,7 +68,7 @@ def stream_clean_catalog(spark: SparkSession, source: str, out_dir: str, max_fil
 # ---------------------------------------------------------------- driver logs
 
 
-def stream_run_log_extract(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_run_log_extract(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep each job's latest result record (largest line_no) while log lines arrive.
 
     A streaming aggregate per job holds ``max(struct(line_no, record))`` and whether any

@@ -155,6 +155,7 @@ def test_request_summary_with_bounded_dedupe_state(spark, sf, landing):
         (S.stream_request_summary, "http_requests", "summary"),
         (S.stream_clean_catalog, "movies_raw", "rows"),
         (S.stream_kv_snapshot, "kv_writes", "updates"),
+        (S.stream_run_log_extract, "job_logs", "records"),
     ],
 )
 def test_waiting_files_share_a_batch(spark, sf, landing, job, table, written):
