@@ -1,41 +1,88 @@
 """Columns that determine others, by refining partitions of the rows.
 
-A set of columns divides the rows into groups of equal values. Adding a column refines the
-groups, and the largest part of each group shows how many rows agree with the dependency.
-Only groups of two or more rows can violate one. Values that occur once are therefore found
-first, column by column, and rows drop out of every set that contains such a value.
+A set of columns divides the rows into groups of equal values. The largest part of each group
+with one dependent value shows how many rows agree with the dependency.
 
-Values are compared by two hashes, 96 bits together.
+Rows are dealt out once per column, by its value. All groups of a set with that column then lie
+in one place, where they are counted for every dependent column. Values that a large share of
+the rows have are not dealt out. Groups that consist of such common values only are few, and
+their counts are added up from everywhere.
+
+Values are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.session import write_once
 
+COMMON_SHARE = 50  # a value is common if more than one row in so many has it
+GROUP_ROWS = 200_000
+PARTS = "id int, group array<bigint>, rows bigint, largest bigint, violating bigint"
+
+
+def _bits(flags: Sequence[Column]) -> Column:
+    """The numbers of the true flags, as bits."""
+    return sum((F.when(flag, 1 << i).otherwise(0) for i, flag in enumerate(flags)), F.lit(0))
+
+
+def _numbered(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Number the pairs of group and value from 0."""
+    return np.unique(groups * (values.max() + 1) + values, return_inverse=True)[1]
+
 
-def _digest(columns: Sequence[Column]) -> Column:
-    return F.struct(F.xxhash64(*columns).alias("a"), F.hash(*columns).alias("b"))
+def _group_counts(groups: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of each group, and the most of them with one value."""
+    span = values.max() + 1
+    pairs, n = np.unique(groups * span + values, return_counts=True)
+    starts = np.flatnonzero(np.diff(pairs // span, prepend=-1))
+    return np.add.reduceat(n, starts), np.maximum.reduceat(n, starts)
 
 
-def _repeated_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per row ``values`` (digest per column) and ``repeated`` (bits of the columns whose value is not
-    null and occurs in other rows too)."""
-    values = F.array(*[_digest([F.col(c).isNull(), F.col(c)]) for c in columns])
-    present = F.array(*[F.col(c).isNotNull() for c in columns])
-    digested = write_once(rows.select(F.monotonically_increasing_id().alias("row"), values.alias("values"), present.alias("present")), "column-values")
-    cells = digested.select("row", F.posexplode("values").alias("column", "value"), "present").filter(F.get("present", F.col("column"))).drop("present")
-    single = cells.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("row")).filter("n = 1")
-    alone = single.groupBy("row").agg(F.expr("bit_or(shiftleft(1, column))").alias("alone"))
-    known = F.expr("aggregate(transform(present, (p, i) -> if(p, shiftleft(1, i), 0)), 0, (bits, bit) -> bits | bit)")
-    joined = digested.select("row", "values", known.alias("known")).join(alone, "row", "left")
-    return joined.select("values", F.col("known").bitwiseAND(F.bitwise_not(F.coalesce("alone", F.lit(0)))).alias("repeated"))
+def _count_dealt(width: int, ids: dict[tuple[tuple[int, ...], int], int]) -> Callable[[tuple, pa.Table], pa.Table]:
+    """Counts of the rows that were dealt out by one column: whole groups are summed up, and of groups
+    of common values the largest part with one value of that column is returned."""
+    sets = list(dict.fromkeys(chosen for chosen, _ in ids))
+
+    def count(key: tuple, table: pa.Table) -> pa.Table:
+        place = key[0].as_py()
+        values = [table[f"v{i}"].to_numpy() for i in range(width)]
+        codes = [np.unique(v, return_inverse=True)[1] for v in values]
+        known, common = table["known"].to_numpy(), table["common"].to_numpy()
+        found = []
+        for chosen in sets:
+            mask = sum(1 << c for c in chosen)
+            if place in chosen:  # dealt out by several columns, a group counts at the first
+                earlier = sum(1 << c for c in chosen if c < place)
+                at = np.flatnonzero((known & mask == mask) & (common & earlier == earlier))
+            else:
+                at = np.flatnonzero(common & mask == mask)
+            if not len(at):
+                continue
+            groups = np.zeros(len(at), np.int64)
+            for c in chosen:
+                groups = _numbered(groups, codes[c][at])
+            if place in chosen:
+                for d in set(range(width)) - set(chosen):
+                    rows, largest = _group_counts(groups, codes[d][at])
+                    found.append((ids[chosen, d], None, int(rows[rows > 1].sum()), 0, int((rows - largest).sum())))
+            else:
+                first = at[np.unique(groups, return_index=True)[1]]
+                names = np.stack([values[c][first] for c in chosen], 1).tolist()
+                _, largest = _group_counts(groups, codes[place][at])
+                found += [(ids[chosen, place], name, 0, n, 0) for name, n in zip(names, largest.tolist())]
+        kinds = [pa.int32(), pa.list_(pa.int64()), pa.int64(), pa.int64(), pa.int64()]
+        names = ["id", "group", "rows", "largest", "violating"]
+        return pa.table([pa.array([r[i] for r in found], kind) for i, kind in enumerate(kinds)], names)
+
+    return count
 
 
 def dependencies(table: DataFrame, columns: Sequence[str], most: int = 2) -> DataFrame:
@@ -44,20 +91,39 @@ def dependencies(table: DataFrame, columns: Sequence[str], most: int = 2) -> Dat
 
     Rows with a null in the determinant are left out; as a dependent value, null is a value.
     """
-    rows = write_once(_repeated_values(table.select(*columns), columns), "repeated-values")
     places = range(len(columns))
     sets = [(chosen, d) for size in range(1, most + 1) for chosen in combinations(places, size) for d in places if d not in chosen]
-    coded = [{"id": i, "chosen": chosen, "mask": sum(1 << c for c in chosen), "dependent": d} for i, (chosen, d) in enumerate(sets)]
-    every = F.from_json(F.lit(json.dumps(coded)), "array<struct<id: int, chosen: array<int>, mask: int, dependent: int>>")
-    usable = F.filter(every, lambda s: F.col("repeated").bitwiseAND(s["mask"]) == s["mask"])
-    each = rows.select("values", F.inline(usable)).select(
-        "id", _digest([F.transform("chosen", lambda c: F.get("values", c))]).alias("group"), F.get("values", F.col("dependent")).alias("value")
+    ids = {s: i for i, s in enumerate(sets)}
+    names = [f"v{i}" for i in places]
+
+    hashes = [F.xxhash64(F.col(c).isNull(), F.col(c)).alias(v) for c, v in zip(columns, names)]
+    hashed = write_once(table.select(*hashes, _bits([F.col(c).isNotNull() for c in columns]).alias("known")), "column-values")
+    total = hashed.count()
+    has = lambda bits, i: F.col(bits).bitwiseAND(F.lit(1 << i)) != 0
+    cells = hashed.select("known", F.posexplode(F.array(*names)).alias("column", "value")).filter("known & shiftleft(1, column) != 0")
+    often = cells.groupBy("column", "value").count().filter(F.col("count") > max(1, total // COMMON_SHARE)).collect()
+    common = [[r["value"] for r in often if r["column"] == i] for i in places]
+    rows = hashed.withColumn("common", _bits([has("known", i) & F.col(v).isin(common[i]) for i, v in enumerate(names)]))
+
+    dealt = rows.withColumn("column", F.explode(F.array(*[F.when(has("known", i) & ~has("common", i), i) for i in places]))).filter("column is not null")
+    bucket = F.pmod(F.get(F.array(*names), F.col("column")), F.lit(total // GROUP_ROWS + 1)).alias("bucket")
+    counted = dealt.groupBy("column", bucket).applyInArrow(_count_dealt(len(columns), ids), PARTS)
+
+    # Rows with the same common values and nulls are one row here; other values are left open.
+    shown = [F.when(has("common", i) | ~has("known", i), F.col(v)).alias(v) for i, v in enumerate(names)]
+    alike = rows.filter("common != 0").select("common", *shown).groupBy("common", *names).agg(F.count(F.lit(1)).alias("n"))
+    listed = table.sparkSession.createDataFrame(
+        [(i, list(chosen), sum(1 << c for c in chosen), d, "+".join(columns[c] for c in chosen), columns[d]) for (chosen, d), i in ids.items()],
+        "id int, chosen array<int>, mask int, place int, determinant string, dependent string",
     )
-    parts = each.groupBy("id", "group", "value").agg(F.count(F.lit(1)).alias("n"))
-    groups = parts.groupBy("id", "group").agg(F.sum("n").alias("rows"), F.max("n").alias("largest")).filter("rows > 1")
-    found = groups.groupBy("id").agg(F.sum("rows").alias("repeated_rows"), F.sum(F.col("rows") - F.col("largest")).alias("violating_rows"))
+    each = alike.select("common", "n", F.array(*names).alias("values")).join(F.broadcast(listed), F.expr("common & mask = mask"))
+    group = F.transform("chosen", lambda c: F.get("values", c)).alias("group")
+    parts = each.groupBy("id", group, F.get("values", F.col("place")).alias("value")).agg(F.sum("n").alias("n"))
+    largest = F.when(F.col("value").isNull(), 1).otherwise(F.col("n")).cast("bigint")
+    open_parts = parts.select("id", "group", F.col("n").alias("rows"), largest.alias("largest"), F.lit(0).cast("bigint").alias("violating"))
 
-    names = [(i, "+".join(columns[c] for c in chosen), columns[d]) for i, (chosen, d) in enumerate(sets)]
-    listed = table.sparkSession.createDataFrame(names, "id int, determinant string, dependent string")
+    merged = counted.unionByName(open_parts).groupBy("id", "group").agg(F.sum("rows").alias("rows"), F.max("largest").alias("largest"), F.sum("violating").alias("violating"))
+    wrong = F.when(F.col("group").isNull(), F.col("violating")).otherwise(F.col("rows") - F.col("largest"))
+    found = merged.filter("rows > 1").groupBy("id").agg(F.sum("rows").alias("repeated_rows"), F.sum(wrong).alias("violating_rows"))
     counts = listed.join(found, "id", "left").na.fill(0, ["repeated_rows", "violating_rows"])
     return counts.select("determinant", "dependent", "repeated_rows", "violating_rows", F.try_divide("violating_rows", "repeated_rows").alias("violating_share"))

@@ -16,16 +16,11 @@ from reelstat.operators.resampling import speedup_interval
 from reelstat.plans import benchmarks, catalog, jobs
 
 
-def test_dependencies_match_plain_counts(spark):
-    rng = random.Random(1)
-    columns = ["a", "b", "c", "d"]
-    rows = [(i // 2, rng.choice(["x", "y", "", None]), rng.choice([1, 2, None]), f"{i // 5}") for i in range(60)]
-    rows += rows[:7]
-    table = spark.createDataFrame(rows, "a int, b string, c int, d string")
+def plain_dependencies(rows: list[tuple], columns: list[str]) -> dict:
     want = {}
     for size in (1, 2):
-        for chosen in itertools.combinations(range(4), size):
-            for dependent in set(range(4)) - set(chosen):
+        for chosen in itertools.combinations(range(len(columns)), size):
+            for dependent in set(range(len(columns))) - set(chosen):
                 groups = defaultdict(Counter)
                 for r in rows:
                     if None not in [r[c] for c in chosen]:
@@ -33,9 +28,29 @@ def test_dependencies_match_plain_counts(spark):
                 repeated = [g for g in groups.values() if g.total() > 1]
                 total, wrong = sum(g.total() for g in repeated), sum(g.total() - max(g.values()) for g in repeated)
                 want["+".join(columns[c] for c in chosen), columns[dependent]] = (total, wrong, wrong / total if total else None)
+    return want
+
+
+def test_dependencies_match_plain_counts(spark):
+    rng = random.Random(1)
+    columns = ["a", "b", "c", "d"]
+    rows = [(i // 2, rng.choice(["x", "y", "", None]), rng.choice([1, 2, None]), f"{i // 5}") for i in range(60)]
+    rows += rows[:7]
+    table = spark.createDataFrame(rows, "a int, b string, c int, d string")
+    want = plain_dependencies(rows, columns)
     assert {(r[0], r[1]): tuple(r)[2:] for r in dependencies(table, columns).collect()} == want
 
 
+def test_dependencies_with_common_and_rare_values(spark, monkeypatch):
+    monkeypatch.setattr("reelstat.operators.dependencies.GROUP_ROWS", 300)
+    rng = random.Random(2)
+    some = lambda n: rng.choice([None, 0, 0, 1, rng.randrange(n), rng.randrange(n)])
+    rows = [(some(400), some(90), some(900), some(12), i // 3) for i in range(1500)]
+    columns = ["a", "b", "c", "d", "e"]
+    table = spark.createDataFrame(rows, "a int, b int, c int, d int, e int").repartition(5)
+    assert {(r[0], r[1]): tuple(r)[2:] for r in dependencies(table, columns).collect()} == plain_dependencies(rows, columns)
+
+
 def test_catalog_dependencies(spark, sf):
     got = {(r.determinant, r.dependent): r.violating_rows for r in catalog.catalog_dependencies(spark, sf).collect()}
     assert len(got) == 605
